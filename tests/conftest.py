@@ -60,7 +60,7 @@ def rows_of_spark(df, columns):
 
 
 def rows_of_duck(con, sql, columns):
-    rel = con.sql(f"SELECT {', '.join(columns)} FROM ({sql})")
+    rel = con.sql("SELECT " + ", ".join(f'"{c}"' for c in columns) + f" FROM ({sql})")
     return [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
