@@ -59,8 +59,12 @@ def is_ipv6(ip: Column) -> Column:
 
 
 def ip_valid(ip: Column) -> Column:
-    """True for a valid IPv4 or IPv6 literal; blanks, zone suffixes and null are invalid."""
-    return F.coalesce(ip.rlike(IPV4_PATTERN) | ip.rlike(IPV6_PATTERN), F.lit(False))
+    """True for a valid IPv4 or IPv6 literal; blanks, zone suffixes and null are invalid.
+
+    Only text with a colon can be IPv6, so the long IPv6 pattern runs only there.
+    """
+    return F.coalesce(F.when(ip.contains(":"), ip.rlike(IPV6_PATTERN)).otherwise(ip.rlike(IPV4_PATTERN)),
+                      F.lit(False))
 
 
 def canonical_ip(ip: Column) -> Column:

@@ -19,26 +19,33 @@ WIRE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in WIRE_FIELD
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def is_single_object(value: Column) -> Column:
-    """True when the text is exactly one JSON object, optionally surrounded by blanks.
-
-    Spark's JSON readers stop after the first complete value and ignore what
-    follows it.  Wrapping the text as ``[X]`` and as ``{"k": X}`` closes that
-    gap: trailing text after the object breaks one of the two wrappers, and a
-    second top-level value shows up as a second array element.
+def parse_wire(value: Column) -> tuple[Column, Column]:
+    """Parse a line once; returns (``ok``, ``parsed``).
+
+    ``ok`` is true when the text is exactly one JSON object, optionally
+    surrounded by blanks.  Spark's JSON readers stop after the first complete
+    value and ignore what follows it, so the line is parsed wrapped as
+    ``{"k": X}`` and, to catch text after the object, its shape is checked
+    wrapped as ``[X]``: trailing text breaks one of the two wrappers, and a
+    second top-level value shows up as a second array element.  ``parsed`` is
+    the Variant of ``{"k": X}``; fields are read from it with ``wire_field``.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
+    as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     one_element = F.try_variant_get(as_array, "$[1]", "variant").isNull()
-    first = F.try_variant_get(as_array, "$[0]", "variant")
-    is_object = F.schema_of_variant(first).startswith("OBJECT")
-    return F.coalesce(
-        as_array.isNotNull() & as_member.isNotNull() & one_element & is_object, F.lit(False))
+    starts_object = value.rlike(r"^[ \t\r\n]*\{")
+    ok = F.coalesce(starts_object & as_member.isNotNull() & as_array.isNotNull() & one_element, F.lit(False))
+    return ok, as_member
 
 
-def decode_wire(value: Column) -> Column:
-    """The four wire fields as text; JSON numbers keep their text, JSON null gives null."""
-    return F.from_json(value, WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+def wire_field(parsed: Column, name: str) -> Column:
+    """A member of a parsed line as text: strings unescaped, numbers as their text, JSON null as null."""
+    return F.try_variant_get(parsed, f"$.k.{name}", "string")
+
+
+def is_single_object(value: Column) -> Column:
+    """True when the text is exactly one JSON object (see ``parse_wire``)."""
+    return parse_wire(value)[0]
 
 
 def strict_epoch(text: Column) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.functions.addresses import IPV4_BODY, IPV6_BODY, canonical_ip, ip_valid
-from clickwarden.functions.events import WIRE_FIELDS, decode_wire, epoch_date, epoch_to_timestamp, \
-    is_single_object, strict_epoch
+from clickwarden.functions.events import WIRE_FIELDS, epoch_date, epoch_to_timestamp, parse_wire, strict_epoch, \
+    wire_field
 
 ACCEPTED = "accepted"
 ARCHIVED = "archived"
@@ -31,12 +31,15 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     A line that is not exactly one JSON object gets four nulls and
     ``malformed = true``.  Members are matched case-sensitively, extra members are
-    ignored and nothing is trimmed or case-folded.
+    ignored and nothing is trimmed or case-folded.  The line is parsed once in
+    its own projection, so each field reads the same parsed value.
     """
-    ok = is_single_object(F.col(value))
-    ev = decode_wire(F.col(value))
-    fields = [F.when(ok, ev.getField(f)).alias(f) for f in WIRE_FIELDS]
-    return lines.select("*", *fields, (~ok).alias("malformed"))
+    ok, parsed = parse_wire(F.col(value))
+    # One-row generator: a later filter on these columns cannot be pushed below
+    # it, so the parse is never inlined into (and repeated by) a filter.
+    staged = lines.select("*", F.inline(F.array(F.struct(ok.alias("_ok"), parsed.alias("_parsed")))))
+    fields = [F.when(F.col("_ok"), wire_field(F.col("_parsed"), f)).alias(f) for f in WIRE_FIELDS]
+    return staged.select(*[F.col(c) for c in lines.columns], *fields, (~F.col("_ok")).alias("malformed"))
 
 
 def classify_lines(lines: DataFrame, value: str = "value", url_required: bool = True) -> DataFrame:
@@ -45,26 +48,32 @@ def classify_lines(lines: DataFrame, value: str = "value", url_required: bool =
     ``route`` is ``accepted``, ``archived`` or ``rejected``.  Accepted addresses
     are in canonical form (IPv6 lower-cased).  With ``url_required=False`` a
     missing url does not reject a click (the windowed policy stores such clicks).
+    Each check is computed once in its own projection and then only referenced.
     """
     dec = decode_lines(lines, value)
-    t, ip, et_text = F.col("type"), F.col("ip"), F.col("event_time")
-    missing = t.isNull() | ip.isNull() | et_text.isNull()
+    checked = dec.select("*", strict_epoch(F.col("event_time")).alias("_et"), ip_valid(F.col("ip")).alias("_ip_ok"))
+    t = F.col("type")
+    missing = t.isNull() | F.col("ip").isNull() | F.col("event_time").isNull()
     if url_required:
         missing = missing | F.col("url").isNull()
     reason = (F.when(F.col("malformed"), F.lit("malformed_json"))
               .when(missing, F.lit("missing_field"))
-              .when(strict_epoch(et_text).isNull(), F.lit("bad_event_time"))
-              .when((t == "click") & ~ip_valid(ip), F.lit("bad_ip")))
-    route = (F.when(reason.isNotNull(), F.lit(REJECTED))
+              .when(F.col("_et").isNull(), F.lit("bad_event_time"))
+              .when((t == "click") & ~F.col("_ip_ok"), F.lit("bad_ip")))
+    reasoned = checked.select("*", reason.alias("reason"))
+    route = (F.when(F.col("reason").isNotNull(), F.lit(REJECTED))
              .when(t == "click", F.lit(ACCEPTED))
              .otherwise(F.lit(ARCHIVED)))
-    et = strict_epoch(et_text)
-    out = dec.select(
-        "*", et.alias("_et"), reason.alias("reason"), route.alias("route"))
-    return (out.withColumn("ip", F.when(F.col("route") == ACCEPTED, canonical_ip(F.col("ip"))).otherwise(F.col("ip")))
-               .withColumn("event_time", F.col("_et"))
-               .withColumn("event_date", epoch_date(F.col("_et")))
-               .drop("_et"))
+    # The verdict leaves through a one-row generator.  Filters on route or reason
+    # then stop here instead of being pushed below the projections, where the
+    # optimizer would inline (and re-evaluate) the whole parse inside the filter.
+    routed = reasoned.select(*[F.col(c) for c in reasoned.columns if c != "reason"],
+                             F.inline(F.array(F.struct(F.col("reason").alias("reason"), route.alias("route")))))
+    keep = [c for c in routed.columns if c not in ("ip", "event_time", "_et", "_ip_ok")]
+    return routed.select(
+        *[F.col(c) for c in keep if c not in ("route", "reason")],
+        F.when(F.col("route") == ACCEPTED, canonical_ip(F.col("ip"))).otherwise(F.col("ip")).alias("ip"),
+        F.col("_et").alias("event_time"), epoch_date(F.col("_et")).alias("event_date"), "reason", "route")
 
 
 # ---------------------------------------------------------------------------

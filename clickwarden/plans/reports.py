@@ -286,3 +286,139 @@ def address_spellings(spark: SparkSession, folder: str) -> DataFrame:
     per = rows.groupBy(probe_ip(F.col("ip")).alias("address"), "ip").agg(F.count(F.lit(1)).alias("_c"))
     return (per.groupBy("address").agg(F.count(F.lit(1)).alias("spellings"), F.sum("_c").cast("bigint").alias("lines"))
                .where(F.col("spellings") >= 2))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_ACC = ingest.ACCEPTED_CLICKS_SQL
+_LAB = rate.detect_rate_sql(_ACC)
+_IV = rate.ban_intervals_sql(_ACC)
+_RECENT = f"SELECT * FROM ({_ACC}) WHERE event_time > {REPORT_AS_OF - REPORT_HORIZON} AND event_time <= {REPORT_AS_OF}"
+_HOST = "CASE WHEN strpos(url, '://') > 0 THEN lower(regexp_extract(split_part(url, '://', 2), '^([^/?#]*)', 1)) END"
+_FEED = "CASE WHEN strpos(file_path, 'feed=') > 0 THEN split_part(split_part(file_path, 'feed=', 2), '/', 1) END"
+
+CLICK_RATE_SQL = f"SELECT ip, count(*) AS clicks, count(*) / 10.0 AS per_minute FROM ({_RECENT}) GROUP BY ip"
+
+URL_TRANSITIONS_SQL = f"""
+SELECT ip, from_url, to_url, count(*) AS n FROM (
+  SELECT ip, lag(url) OVER (PARTITION BY ip ORDER BY event_time, line_id) AS from_url, url AS to_url,
+         row_number() OVER (PARTITION BY ip ORDER BY event_time, line_id) AS pos FROM ({_RECENT}))
+WHERE pos > 1 GROUP BY ALL
+"""
+
+TRAFFIC_REPORT_10MIN_SQL = f"""
+WITH r AS (SELECT * FROM ({_RECENT})),
+p AS (SELECT ip, lag(url) OVER (PARTITION BY ip ORDER BY event_time, line_id) AS f, url AS t,
+             row_number() OVER (PARTITION BY ip ORDER BY event_time, line_id) AS pos FROM r),
+tr AS (SELECT ip, count(*) FILTER (WHERE pos > 1 AND f IS DISTINCT FROM t) AS transitions FROM p GROUP BY ip),
+b AS (SELECT DISTINCT ip FROM ({_IV}) WHERE banned_from <= {REPORT_AS_OF} AND {REPORT_AS_OF} <= banned_until)
+SELECT r.ip, count(*) AS clicks, count(*) / 10.0 AS per_minute, count(DISTINCT url) AS pages,
+       any_value(tr.transitions) AS transitions, bool_or(b.ip IS NOT NULL) AS banned
+FROM r JOIN tr USING (ip) LEFT JOIN b USING (ip) GROUP BY r.ip
+"""
+
+BILLABLE_CLICKS_SQL = f"""
+SELECT url, DATE '1970-01-01' + CAST(floor(event_time / 86400) AS INTEGER) AS event_date, count(*) AS clicks,
+       count(*) FILTER (WHERE is_bot) AS bot_clicks, count(*) - count(*) FILTER (WHERE is_bot) AS billable_clicks
+FROM ({_LAB}) GROUP BY ALL
+"""
+
+SITE_BOT_EXPOSURE_SQL = f"""
+SELECT {_HOST} AS host, count(*) AS clicks, count(*) FILTER (WHERE is_bot) AS bot_clicks,
+       count(DISTINCT ip) FILTER (WHERE is_bot) AS bot_ips, count(*) FILTER (WHERE is_bot) / count(*) AS bot_share
+FROM ({_LAB}) GROUP BY 1
+"""
+
+HOURLY_BOT_SHARE_SQL = f"""
+SELECT CAST(floor(event_time / 3600) * 3600 AS BIGINT) AS hour_start, count(*) AS clicks,
+       count(*) FILTER (WHERE is_bot) AS bot_clicks, count(DISTINCT ip) AS ips, count(DISTINCT ip) FILTER (WHERE is_bot) AS bot_ips
+FROM ({_LAB}) GROUP BY 1
+"""
+
+TOP_BOT_IPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY bot_clicks DESC, ip) AS INTEGER) AS rank, ip, bot_clicks, clicks FROM (
+  SELECT ip, count(*) FILTER (WHERE is_bot) AS bot_clicks, count(*) AS clicks FROM ({_LAB}) GROUP BY ip HAVING bot_clicks > 0)
+ORDER BY bot_clicks DESC, ip LIMIT 20
+"""
+
+BOT_LIFETIMES_SQL = f"""
+SELECT ip, count(*) AS intervals, min(banned_from) AS first_banned_from, max(banned_until) AS last_banned_until,
+       sum(banned_until - banned_from)::BIGINT AS banned_seconds, sum(triggers)::BIGINT AS triggers
+FROM ({_IV}) GROUP BY ip
+"""
+
+BANNED_COUNT_PER_MINUTE_SQL = f"""
+SELECT g.as_of, count(i.ip) AS banned_ips
+FROM (SELECT {SPAN_START} + 60 * k AS as_of FROM range(0, {(SPAN_END - SPAN_START) // 60 + 1}) t(k)) g
+LEFT JOIN ({_IV}) i ON i.banned_from <= g.as_of AND g.as_of <= i.banned_until
+GROUP BY g.as_of
+"""
+
+RULE_PROFILE_SWEEP_SQL_TEMPLATE = """
+SELECT '{profile}' AS profile, count(*) AS clicks, count(*) FILTER (WHERE is_bot) AS bot_clicks,
+       count(DISTINCT ip) FILTER (WHERE is_bot) AS bot_ips, count(*) FILTER (WHERE is_bot) / count(*) AS bot_share
+FROM ({labelled})
+"""
+
+
+def rule_profile_sweep_sql(profiles: list[tuple[str, int, int, int]]) -> str:
+    """One branch per (profile, count, window_s, expire_s)."""
+    parts = [RULE_PROFILE_SWEEP_SQL_TEMPLATE.format(profile=p, labelled=rate.detect_rate_sql(_ACC, n, w, e))
+             for p, n, w, e in profiles]
+    return " UNION ALL ".join(parts)
+
+
+RULE_PROFILE_SWEEP_SQL = rule_profile_sweep_sql([
+    ("default", 20, 10, 600), ("strict", 10, 10, 1800), ("loose", 40, 10, 300),
+    ("short_window", 5, 2, 600), ("long_window", 60, 60, 3600)])
+
+SLIDING_CLICK_COUNTS_SQL = windows.sliding_counts_sql(_ACC)
+PEAK_WINDOW_PER_IP_SQL = windows.peak_windows_sql(SLIDING_CLICK_COUNTS_SQL)
+
+APPROX_DISTINCT_IPS_HOURLY_CHECK_SQL = f"""
+SELECT {_HOST} AS host, CAST(floor(event_time / 3600) * 3600 AS BIGINT) AS hour_start, count(*) AS clicks,
+       count(DISTINCT ip) AS exact_ips FROM ({_ACC}) GROUP BY 1, 2
+"""
+
+HEAVY_HITTER_IPS_CHECK_SQL = f"""
+SELECT window_start, ip, c AS approx_clicks, c / t AS share FROM (
+  SELECT *, sum(c) OVER (PARTITION BY window_start) AS t FROM (
+    SELECT CAST(floor(event_time / 600) * 600 AS BIGINT) AS window_start, ip, count(*) AS c FROM ({_ACC}) GROUP BY 1, 2))
+"""
+
+FEED_LATENESS_SQL = f"""
+WITH c AS (SELECT {_FEED} AS feed, CAST(floor(epoch_us(landed_at) / 1000000) AS BIGINT) - event_time AS delay FROM ({_ACC})),
+l AS (SELECT {_FEED} AS feed, count(*) AS lines FROM wire_lines GROUP BY 1)
+SELECT l.feed, l.lines, count(c.delay) AS clicks, count(*) FILTER (WHERE c.delay > 60) AS late_clicks,
+       count(*) FILTER (WHERE c.delay < 0) AS future_clicks,
+       CAST(quantile_disc(c.delay, 0.5) AS BIGINT) AS p50_delay, CAST(quantile_disc(c.delay, 0.99) AS BIGINT) AS p99_delay,
+       max(c.delay) AS max_delay
+FROM l LEFT JOIN c USING (feed) GROUP BY l.feed, l.lines
+"""
+
+LANDING_FILE_MANIFEST_SQL = f"""
+WITH cl AS (SELECT * FROM ({ingest.CLASSIFIED_LINES_SQL})),
+a AS (SELECT file_path, count(*) AS clicks, min(event_time) AS mn, max(event_time) AS mx, count(DISTINCT ip) AS ips
+      FROM ({_ACC}) GROUP BY 1),
+f AS (SELECT file_path, min(landed_at) AS landed_at, count(*) AS lines, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+      FROM cl GROUP BY 1)
+SELECT f.file_path, {_FEED.replace('file_path', 'f.file_path')} AS feed, f.landed_at, f.lines, coalesce(a.clicks, 0) AS clicks,
+       f.rejected, f.lines - coalesce(a.clicks, 0) - f.rejected AS other, a.mn AS min_event_time, a.mx AS max_event_time,
+       coalesce(a.ips, 0) AS ips
+FROM f LEFT JOIN a USING (file_path)
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT {_FEED} AS feed, reason, count(*) AS lines, min(line_id) AS example_line_id
+FROM ({ingest.CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEATED_PAYLOADS_SQL = """
+SELECT value, count(*) AS copies, count(DISTINCT file_path) AS files, min(line_id) AS first_line_id
+FROM wire_lines GROUP BY value HAVING count(*) > 1
+"""
+
+ADDRESS_SPELLINGS_SQL = f"""
+SELECT lower(trim(ip)) AS address, count(DISTINCT ip) AS spellings, count(*) AS lines
+FROM ({ingest.DROP_MALFORMED_SQL}) WHERE ip IS NOT NULL GROUP BY 1 HAVING count(DISTINCT ip) >= 2
+"""
