@@ -42,7 +42,8 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return staged.select(*[F.col(c) for c in lines.columns], *fields, (~F.col("_ok")).alias("malformed"))
 
 
-def classify_lines(lines: DataFrame, value: str = "value", url_required: bool = True) -> DataFrame:
+def classify_lines(lines: DataFrame, value: str = "value", url_required: bool = True,
+                   keep_sent_ip: bool = False) -> DataFrame:
     """Decode and route every line: adds type, ip, event_time (bigint), url, event_date, reason, route.
 
     ``route`` is ``accepted``, ``archived`` or ``rejected``.  Accepted addresses
@@ -70,8 +71,9 @@ def classify_lines(lines: DataFrame, value: str = "value", url_required: bool =
     routed = reasoned.select(*[F.col(c) for c in reasoned.columns if c != "reason"],
                              F.inline(F.array(F.struct(F.col("reason").alias("reason"), route.alias("route")))))
     keep = [c for c in routed.columns if c not in ("ip", "event_time", "_et", "_ip_ok")]
+    sent = [F.col("ip").alias("sent_ip")] if keep_sent_ip else []
     return routed.select(
-        *[F.col(c) for c in keep if c not in ("route", "reason")],
+        *[F.col(c) for c in keep if c not in ("route", "reason")], *sent,
         F.when(F.col("route") == ACCEPTED, canonical_ip(F.col("ip"))).otherwise(F.col("ip")).alias("ip"),
         F.col("_et").alias("event_time"), epoch_date(F.col("_et")).alias("event_date"), "reason", "route")
 
