@@ -167,7 +167,10 @@ FROM (SELECT *, last_value(detected) OVER (PARTITION BY ip, batch_id ORDER BY rn
 """
 
 
-DETECT_STREAK_SQL = detect_streak_sql()
+DETECT_STREAK_SQL = f"""SELECT "partition", "offset", ip, event_time, url, is_bot FROM ({detect_streak_sql()})"""
+STREAK_DETECTION_STREAM_SQL = f"""
+SELECT "partition", "offset", type, ip, event_time, url, is_bot FROM ({detect_streak_sql()})
+"""
 
 STREAK_STATE_SQL = f"""
 SELECT ip, last_time, cnt::BIGINT AS count, detected FROM (
@@ -182,7 +185,7 @@ FROM ({detect_streak_sql(initial="SELECT lower(ip) AS ip, last_time, count, dete
 
 POLICY_DISAGREEMENT_SQL = f"""
 WITH r AS (SELECT "partition", "offset", ip, event_time, is_bot AS rate FROM ({rate.detect_rate_sql(broker_clicks_sql()).replace('line_id', '"partition", "offset"')})),
-s AS (SELECT "partition", "offset", is_bot AS streak FROM ({DETECT_STREAK_SQL})),
+s AS (SELECT "partition", "offset", is_bot AS streak FROM ({detect_streak_sql()})),
 b AS (SELECT "partition", "offset", is_bot AS bucket FROM ({DETECT_BUCKET_SQL}))
 SELECT r."partition", r."offset", r.ip, r.event_time, rate, streak, bucket
 FROM r JOIN s USING ("partition", "offset") JOIN b USING ("partition", "offset")

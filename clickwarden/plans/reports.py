@@ -386,6 +386,10 @@ SELECT window_start, ip, c AS approx_clicks, c / t AS share FROM (
     SELECT CAST(floor(event_time / 600) * 600 AS BIGINT) AS window_start, ip, count(*) AS c FROM ({_ACC}) GROUP BY 1, 2))
 """
 
+HEAVY_HITTER_IPS_SQL = f"""
+SELECT window_start, ip, approx_clicks FROM ({HEAVY_HITTER_IPS_CHECK_SQL}) WHERE approx_clicks >= 0.01 * (approx_clicks / share)
+"""
+
 FEED_LATENESS_SQL = f"""
 WITH c AS (SELECT {_FEED} AS feed, CAST(floor(epoch_us(landed_at) / 1000000) AS BIGINT) - event_time AS delay FROM ({_ACC})),
 l AS (SELECT {_FEED} AS feed, count(*) AS lines FROM wire_lines GROUP BY 1)
