@@ -23,24 +23,25 @@ def parse_wire(value: Column) -> tuple[Column, Column]:
     """Parse a line once; returns (``ok``, ``parsed``).
 
     ``ok`` is true when the text is exactly one JSON object, optionally
-    surrounded by blanks.  Spark's JSON readers stop after the first complete
-    value and ignore what follows it, so the line is parsed wrapped as
-    ``{"k": X}`` and, to catch text after the object, its shape is checked
-    wrapped as ``[X]``: trailing text breaks one of the two wrappers, and a
-    second top-level value shows up as a second array element.  ``parsed`` is
-    the Variant of ``{"k": X}``; fields are read from it with ``wire_field``.
+    surrounded by blanks.  Spark's JSON parsers stop after the first complete
+    value and ignore what follows it, so the line is parsed wrapped as ``[X]``:
+    any text after the object then either breaks the array or shows up as a
+    second element.  The one gap is text that starts by closing the array
+    (``]``), so lines containing ``]`` are also parsed wrapped as ``{"k": X}``.
+    ``parsed`` is the Variant of ``[X]``; read fields with ``wire_field``.
     """
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
     as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     one_element = F.try_variant_get(as_array, "$[1]", "variant").isNull()
     starts_object = value.rlike(r"^[ \t\r\n]*\{")
-    ok = F.coalesce(starts_object & as_member.isNotNull() & as_array.isNotNull() & one_element, F.lit(False))
-    return ok, as_member
+    closes_once = F.when(value.contains("]"),
+                         F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull()).otherwise(True)
+    ok = F.coalesce(starts_object & as_array.isNotNull() & one_element & closes_once, F.lit(False))
+    return ok, as_array
 
 
 def wire_field(parsed: Column, name: str) -> Column:
     """A member of a parsed line as text: strings unescaped, numbers as their text, JSON null as null."""
-    return F.try_variant_get(parsed, f"$.k.{name}", "string")
+    return F.try_variant_get(parsed, f"$[0].{name}", "string")
 
 
 def is_single_object(value: Column) -> Column:

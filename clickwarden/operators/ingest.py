@@ -35,11 +35,14 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     its own projection, so each field reads the same parsed value.
     """
     ok, parsed = parse_wire(F.col(value))
-    # One-row generator: a later filter on these columns cannot be pushed below
-    # it, so the parse is never inlined into (and repeated by) a filter.
-    staged = lines.select("*", F.inline(F.array(F.struct(ok.alias("_ok"), parsed.alias("_parsed")))))
-    fields = [F.when(F.col("_ok"), wire_field(F.col("_parsed"), f)).alias(f) for f in WIRE_FIELDS]
-    return staged.select(*[F.col(c) for c in lines.columns], *fields, (~F.col("_ok")).alias("malformed"))
+    # The parse and the field reads share one projection, where the common
+    # parse is evaluated once.  The results then pass a one-row generator: a
+    # later filter on them cannot be pushed below it, so the parse is never
+    # inlined into (and repeated by) a filter.
+    read = lines.select("*", ok.alias("_ok"), *[F.when(ok, wire_field(parsed, f)).alias(f"_{f}") for f in WIRE_FIELDS])
+    carried = F.struct(*[F.col(f"_{f}").alias(f) for f in WIRE_FIELDS], (~F.col("_ok")).alias("malformed"))
+    staged = read.select(*[F.col(c) for c in lines.columns], F.inline(F.array(carried)))
+    return staged
 
 
 def classify_lines(lines: DataFrame, value: str = "value", url_required: bool = True,

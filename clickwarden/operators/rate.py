@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwarden.rules import DEFAULT_RULE, Rule
+from clickwarden.session import materialize
 
 
 def per_second(clicks: DataFrame, key: str = "ip", time: str = "event_time") -> DataFrame:
@@ -80,15 +81,28 @@ def second_counts_in_window(seconds: DataFrame, window: int, key: str = "ip") ->
                 .where(~F.col("is_halo")).select(key, "event_time", "clicks", "n"))
 
 
-def rate_triggers(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Per click: line_id, ip, event_time, n, is_trigger."""
+def rate_triggers(clicks: DataFrame, rule: Rule = DEFAULT_RULE, reuse: bool = True) -> DataFrame:
+    """Per click: line_id, ip, event_time, n, is_trigger.
+
+    With ``reuse`` the clicks are materialized once, since they are both
+    aggregated and joined back.
+    """
+    if reuse:
+        clicks = materialize(clicks.select("line_id", "ip", "event_time"), "clicks")
     counts = second_counts_in_window(per_second(clicks), rule.window)
     return (clicks.join(counts, ["ip", "event_time"], "inner")
                   .select("line_id", "ip", "event_time", "n", (F.col("n") > F.lit(rule.count)).alias("is_trigger")))
 
 
-def label_clicks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip") -> DataFrame:
-    """All click columns plus ``is_bot`` under the rate rule; one row per input click."""
+def label_clicks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip", reuse: bool = True) -> DataFrame:
+    """All click columns plus ``is_bot`` under the rate rule; one row per input click.
+
+    With ``reuse`` the clicks are materialized once (they are aggregated per
+    second and joined back to their labels); pass False for inputs that are
+    cheap to read twice.
+    """
+    if reuse:
+        clicks = materialize(clicks, "clicks")
     labels = second_labels(per_second(clicks, key), rule, key).select(key, "event_time", "is_bot")
     return clicks.join(labels, [key, "event_time"], "inner")
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwarden.rules import DEFAULT_RULE, Rule
+from clickwarden.session import checkpoint_root, materialize
 
 ARRIVAL = ("broker_time", "partition", "offset")
 
@@ -35,25 +36,17 @@ def fold_streaks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str,
     """Per click, the state after it: adds ``last_time``, ``count`` and ``detected``.
 
     ``initial`` (ip, last_time, count, detected) gives saved starting states;
-    addresses without one start at (0, 0, null).
+    addresses without one start at (0, 0, null).  One window per address;
+    ``fold_streaks_chunked`` computes the same result split by chunks.
     """
     n, w = rule.count, rule.window
-    data = clicks
-    if initial is not None:
-        init = initial.select("ip", F.col("last_time").alias("_last0"), F.col("count").alias("_count0"),
-                              F.col("detected").alias("_det0"))
-        data = data.join(init, "ip", "left")
-    else:
-        data = data.withColumn("_last0", F.lit(None).cast("bigint")).withColumn(
-            "_count0", F.lit(None).cast("bigint")).withColumn("_det0", F.lit(None).cast("bigint"))
+    data = _with_initial(clicks, initial)
     last0 = F.coalesce(F.col("_last0"), F.lit(0))
     k0 = F.least(F.coalesce(F.col("_count0"), F.lit(0)), F.lit(n))
-
     by_ip = Window.partitionBy("ip").orderBy(*order)
     upto_prev = by_ip.rowsBetween(Window.unboundedPreceding, -1)
     upto_here = by_ip.rowsBetween(Window.unboundedPreceding, 0)
-
-    prev = F.greatest(F.coalesce(F.max("event_time").over(upto_prev), last0), last0)
+    prev = F.greatest(F.max("event_time").over(upto_prev), last0)
     step = (data.withColumn("_prev", prev)
                 .withColumn("_hi", F.greatest(F.col("event_time"), F.col("_prev")))
                 .withColumn("_idx", F.row_number().over(by_ip))
@@ -63,21 +56,93 @@ def fold_streaks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str,
     step = step.withColumn("_k", k).withColumn("_det", (F.col("_k") > 1) & (((F.col("_k") - 1) % F.lit(n)) == 0))
     step = (step.withColumn("_last_det_idx", F.max(F.when(F.col("_det"), F.col("_idx"))).over(upto_here))
                 .withColumn("_max_det", F.max(F.when(F.col("_det"), F.col("_hi"))).over(upto_here)))
+    return _finish_fold(step, n)
+
+
+def _prefix_before(summary: DataFrame, chunk: str, aggs: dict) -> DataFrame:
+    """Per (ip, chunk): aggregates over the address's earlier chunks (a prefix scan over chunk summaries)."""
+    before = Window.partitionBy("ip").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select("ip", chunk, *[fn(F.col(src)).over(before).alias(dst) for dst, (fn, src) in aggs.items()])
+
+
+def fold_streaks_chunked(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
+                         chunk: str = "batch_id", initial: DataFrame | None = None) -> DataFrame:
+    """The same fold as ``fold_streaks``, split into chunks of arrival order (e.g. batch seconds).
+
+    Every running quantity of the closed form (the running maximum, the row
+    number, the latest run start and the latest detection) is an associative
+    prefix aggregate, so it is computed in three rounds: inside each
+    (address, chunk) with a window, then across chunks from one summary row per
+    (address, chunk).  No task ever holds more than one chunk of one address,
+    so a hot address is spread over as many tasks as it has chunks.  Each
+    round's rows are written once below the checkpoint folder so later rounds
+    do not recompute earlier ones.  ``chunk`` must be non-decreasing in ``order``.
+    """
+    n, w = rule.count, rule.window
+    checkpoint_root(clicks.sparkSession)
+    data = _with_initial(clicks, initial)
+    in_chunk = Window.partitionBy("ip", chunk).orderBy(*order)
+    upto_prev = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto_here = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+
+    s1 = data.groupBy("ip", chunk).agg(F.count(F.lit(1)).alias("_cnt"), F.max("event_time").alias("_cmax"))
+    p1 = _prefix_before(s1, chunk, {"_rows_before": (F.sum, "_cnt"), "_max_before": (F.max, "_cmax")})
+    last0 = F.coalesce(F.col("_last0"), F.lit(0))
+    r1 = data.join(p1, ["ip", chunk])
+    prev = F.greatest(F.max("event_time").over(upto_prev), F.col("_max_before"), last0)
+    r1 = (r1.withColumn("_prev", prev)
+            .withColumn("_hi", F.greatest(F.col("event_time"), F.col("_prev")))
+            .withColumn("_idx", F.coalesce(F.col("_rows_before"), F.lit(0)) + F.row_number().over(in_chunk))
+            .withColumn("_brk", F.abs(F.col("event_time") - F.col("_prev")) > F.lit(w)))
+    r1 = r1.withColumn("_rs_local", F.max(F.when(F.col("_brk"), F.col("_idx"))).over(upto_here))
+    r1 = materialize(r1.drop("_rows_before", "_max_before"), "streak-round")
+
+    s2 = r1.groupBy("ip", chunk).agg(F.max(F.when(F.col("_brk"), F.col("_idx"))).alias("_rs_c"))
+    p2 = _prefix_before(s2, chunk, {"_rs_before": (F.max, "_rs_c")})
+    r2 = r1.join(p2, ["ip", chunk]).withColumn("_run_start", F.greatest("_rs_local", "_rs_before"))
+    k0 = F.least(F.coalesce(F.col("_count0"), F.lit(0)), F.lit(n))
+    k = F.when(F.col("_run_start").isNotNull(), F.col("_idx") - F.col("_run_start") + 1).otherwise(k0 + F.col("_idx"))
+    r2 = r2.withColumn("_k", k).withColumn("_det", (F.col("_k") > 1) & (((F.col("_k") - 1) % F.lit(n)) == 0))
+    r2 = (r2.withColumn("_ld_local", F.max(F.when(F.col("_det"), F.col("_idx"))).over(upto_here))
+            .withColumn("_md_local", F.max(F.when(F.col("_det"), F.col("_hi"))).over(upto_here)))
+    r2 = materialize(r2.drop("_rs_local", "_rs_before"), "streak-round")
+
+    s3 = r2.groupBy("ip", chunk).agg(F.max(F.when(F.col("_det"), F.col("_idx"))).alias("_ld_c"),
+                                     F.max(F.when(F.col("_det"), F.col("_hi"))).alias("_md_c"))
+    p3 = _prefix_before(s3, chunk, {"_ld_before": (F.max, "_ld_c"), "_md_before": (F.max, "_md_c")})
+    r3 = (r2.join(p3, ["ip", chunk])
+            .withColumn("_last_det_idx", F.greatest("_ld_local", "_ld_before"))
+            .withColumn("_max_det", F.greatest("_md_local", "_md_before")))
+    return _finish_fold(r3, n)
+
+
+def _with_initial(clicks: DataFrame, initial: DataFrame | None) -> DataFrame:
+    if initial is not None:
+        init = initial.select("ip", F.col("last_time").alias("_last0"), F.col("count").alias("_count0"),
+                              F.col("detected").alias("_det0"))
+        return clicks.join(init, "ip", "left")
+    return (clicks.withColumn("_last0", F.lit(None).cast("bigint")).withColumn("_count0", F.lit(None).cast("bigint"))
+                  .withColumn("_det0", F.lit(None).cast("bigint")))
+
+
+def _finish_fold(step: DataFrame, n: int) -> DataFrame:
     in_first_run = F.col("_run_start").isNull()
     detected = (F.when(F.col("_last_det_idx").isNotNull()
                        & (in_first_run | (F.col("_last_det_idx") >= F.col("_run_start"))), F.col("_max_det"))
                  .when(in_first_run, F.col("_det0")))
-    return (step.withColumn("last_time", F.col("_hi"))
-                .withColumn("count", (((F.col("_k") - 1) % F.lit(n)) + 1).cast("bigint"))
-                .withColumn("detected", detected)
-                .drop("_prev", "_hi", "_idx", "_brk", "_run_start", "_k", "_det", "_last_det_idx", "_max_det",
-                      "_last0", "_count0", "_det0"))
+    keep = [c for c in step.columns if not c.startswith("_")]
+    return step.select(*keep, F.col("_hi").alias("last_time"),
+                       (((F.col("_k") - 1) % F.lit(n)) + 1).cast("bigint").alias("count"),
+                       detected.alias("detected"))
 
 
 def detect_streak(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
                   batch: str = "batch_id", initial: DataFrame | None = None) -> DataFrame:
-    """All click columns plus ``is_bot``: each (address, batch) labelled from its end-of-batch state."""
-    folded = fold_streaks(clicks, rule, order, initial)
+    """All click columns plus ``is_bot``: each (address, batch) labelled from its end-of-batch state.
+
+    The fold is chunked by batch, so the work of one address spreads over its batches.
+    """
+    folded = fold_streaks_chunked(clicks, rule, order, batch, initial)
     in_batch = Window.partitionBy("ip", batch).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     final = F.last("detected").over(in_batch)
@@ -88,9 +153,9 @@ def detect_streak(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str
 
 
 def streak_state(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
-                 initial: DataFrame | None = None) -> DataFrame:
+                 initial: DataFrame | None = None, batch: str = "batch_id") -> DataFrame:
     """Each address's final state: ip, last_time, count, detected."""
-    folded = fold_streaks(clicks, rule, order, initial)
+    folded = fold_streaks_chunked(clicks, rule, order, batch, initial)
     last = F.max_by(F.struct("last_time", "count", "detected"), F.struct(*order))
     return folded.groupBy("ip").agg(last.alias("_s")).select(
         "ip", "_s.last_time", "_s.count", "_s.detected")

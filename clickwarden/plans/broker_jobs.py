@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwarden.functions.addresses import canonical_ip
 from clickwarden.operators import bucket, rate, streak
 from clickwarden.rules import DEFAULT_RULE
+from clickwarden.session import materialize
 from clickwarden.sources import broker, tables
 
 
@@ -70,9 +71,9 @@ def detect_bucket_with_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 def policy_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Broker clicks on which the rate, streak and windowed rules disagree."""
-    clicks = broker_clicks(spark, folder)
+    clicks = materialize(broker_clicks(spark, folder), "broker-clicks")
     keys = ["partition", "offset"]
-    r = rate.label_clicks(clicks, DEFAULT_RULE).select(*keys, "ip", "event_time", F.col("is_bot").alias("rate"))
+    r = rate.label_clicks(clicks, DEFAULT_RULE, reuse=False).select(*keys, "ip", "event_time", F.col("is_bot").alias("rate"))
     s = streak.detect_streak(clicks, DEFAULT_RULE).select(*keys, F.col("is_bot").alias("streak"))
     b = (bucket.detect_bucket(broker_clicks(spark, folder, url_required=False), DEFAULT_RULE)
          .select(*keys, F.col("is_bot").alias("bucket")))

@@ -16,6 +16,7 @@ from clickwarden.functions.urls import feed_of, url_host
 from clickwarden.operators import ingest, rate, windows
 from clickwarden.plans.common import REPORT_AS_OF, REPORT_HORIZON, SPAN_END, SPAN_START
 from clickwarden.rules import DEFAULT_RULE, Rule, rule_profiles
+from clickwarden.session import materialize
 from clickwarden.sources import tables
 
 
@@ -40,28 +41,43 @@ def click_rate(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF, hori
                   .select("ip", "clicks", (F.col("clicks") / F.lit(horizon / 60.0)).alias("per_minute")))
 
 
-def _pairs(recent: DataFrame) -> DataFrame:
-    order = Window.partitionBy("ip").orderBy("event_time", "line_id")
-    return recent.select("ip", F.lag("url").over(order).alias("from_url"), F.col("url").alias("to_url"),
-                         F.row_number().over(order).alias("_pos"))
+def consecutive_pairs(clicks: DataFrame) -> DataFrame:
+    """Consecutive click pairs per address in (event_time, line_id) order: ip, from_url, to_url.
+
+    No window spans an address's whole history.  Clicks are paired inside each
+    (address, second); the first click of a second pairs with the last click of
+    the address's previous non-empty second, found from a one-row-per-second
+    summary.  A hot address therefore splits into one task per second.
+    """
+    in_second = Window.partitionBy("ip", "event_time").orderBy("line_id")
+    ranked = clicks.select("ip", "event_time", "line_id", "url",
+                           F.lag("url").over(in_second).alias("from_url"),
+                           F.row_number().over(in_second).alias("_pos"))
+    inner = ranked.where(F.col("_pos") > 1).select("ip", "from_url", F.col("url").alias("to_url"))
+    seconds = clicks.groupBy("ip", "event_time").agg(
+        F.min_by("url", "line_id").alias("_first_url"), F.max_by("url", "line_id").alias("_last_url"))
+    by_second = Window.partitionBy("ip").orderBy("event_time")
+    linked = seconds.select("ip", F.lag("_last_url").over(by_second).alias("from_url"),
+                            F.col("_first_url").alias("to_url"),
+                            F.row_number().over(by_second).alias("_pos"))
+    across = linked.where(F.col("_pos") > 1).select("ip", "from_url", "to_url")
+    return inner.unionByName(across)
 
 
 def url_transitions(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF,
                     horizon: int = REPORT_HORIZON) -> DataFrame:
     """Consecutive page pairs per address over the last ten minutes, with their counts."""
     recent = _in_horizon(_accepted(spark, folder), as_of, horizon)
-    pairs = _pairs(recent).where(F.col("_pos") > 1)
-    return pairs.groupBy("ip", "from_url", "to_url").agg(F.count(F.lit(1)).alias("n"))
+    return consecutive_pairs(recent).groupBy("ip", "from_url", "to_url").agg(F.count(F.lit(1)).alias("n"))
 
 
 def traffic_report_10min(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF,
                          horizon: int = REPORT_HORIZON) -> DataFrame:
     """Per address over the last ten minutes: clicks, rate, pages, page changes and ban status now."""
-    clicks = _accepted(spark, folder)
+    clicks = materialize(_accepted(spark, folder), "clicks")
     recent = _in_horizon(clicks, as_of, horizon)
-    changes = (_pairs(recent).where(F.col("_pos") > 1)
-               .groupBy("ip").agg(F.sum(F.when(~F.col("from_url").eqNullSafe(F.col("to_url")), 1).otherwise(0))
-                                  .cast("bigint").alias("transitions")))
+    changes = (consecutive_pairs(recent)
+               .groupBy("ip").agg(F.count_if(~F.col("from_url").eqNullSafe(F.col("to_url"))).alias("transitions")))
     per_ip = recent.groupBy("ip").agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("url").alias("pages"))
     banned = rate.active_bots(rate.ban_intervals(clicks, DEFAULT_RULE), as_of).select("ip", F.lit(True).alias("_b"))
     return (per_ip.join(changes, "ip", "left").join(banned, "ip", "left")
@@ -166,13 +182,13 @@ def rule_profile_sweep(spark: SparkSession, folder: str) -> DataFrame:
     The settings table is a handful of profiles; each becomes one labelling
     branch over the same accepted clicks, unioned into one plan.
     """
-    clicks = _accepted(spark, folder)
+    clicks = materialize(_accepted(spark, folder), "clicks")
     profiles = rule_profiles(tables.rule_settings(spark, folder)).collect()
     parts = []
     for p in profiles:
         rule = Rule(count=int(p["count"]), window=int(p["window_s"]), slide=int(p["slide_s"]),
                     expire=int(p["expire_s"]), cache_ttl=int(p["cache_ttl_s"]))
-        lab = rate.label_clicks(clicks, rule)
+        lab = rate.label_clicks(clicks, rule, reuse=False)
         per = lab.groupBy("ip").agg(F.count(F.lit(1)).alias("_c"), F.count_if("is_bot").alias("_b"))
         parts.append(per.groupBy().agg(F.sum("_c").alias("clicks"), F.sum("_b").alias("bot_clicks"),
                                        F.count_if(F.col("_b") > 0).alias("bot_ips"))

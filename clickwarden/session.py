@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -106,3 +106,16 @@ def ship_package(spark: SparkSession) -> None:
     out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    Used where an intermediate result feeds more than one branch of a plan (for
+    example clicks that are both aggregated and joined back): the expensive
+    part runs once and lineage is cut at a table that survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -97,6 +97,9 @@ def test_spark_fold_equals_recurrence(spark):
     folded = streak.fold_streaks(clicks, DEFAULT_RULE, order=("seq",))
     got = {(r.ip, r.seq): (r.last_time, r["count"], r.detected) for r in folded.collect()}
     assert got == want
+    chunked = streak.fold_streaks_chunked(clicks, DEFAULT_RULE, order=("seq",), chunk="batch_id")
+    got = {(r.ip, r.seq): (r.last_time, r["count"], r.detected) for r in chunked.collect()}
+    assert got == want
 
 
 def test_streak_resume_from_saved_state(spark):
