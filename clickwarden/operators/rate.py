@@ -119,22 +119,37 @@ def trigger_seconds(clicks: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip
                   .select(key, "event_time", F.col("clicks").alias("triggers")))
 
 
-def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip") -> DataFrame:
+def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", slab: int = 86400) -> DataFrame:
     """Ban intervals from trigger seconds (key, event_time, triggers).
 
     A new interval starts where the gap to the previous trigger exceeds E (a gap
-    of exactly E continues it).  Runs over per-second trigger rows, so an
-    address's rows are bounded by the seconds of the span, not by its traffic.
+    of exactly E continues it).  Gaps and islands are found per
+    (address, day slab) and stitched across slabs through one summary row per
+    slab: the previous slab's last trigger decides whether a slab's first
+    trigger starts an interval, and the latest earlier start names the interval
+    of triggers before a slab's own first start.  No task holds more than one
+    slab of one address.
     """
-    order = Window.partitionBy(key).orderBy("event_time")
-    gap = F.col("event_time") - F.lag("event_time").over(order)
-    starts = triggers.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(expire)), 1).otherwise(0))
-    numbered = starts.withColumn("_interval", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(key, "_interval")
-                    .agg(F.min("event_time").alias("banned_from"),
-                         (F.max("event_time") + F.lit(expire)).alias("banned_until"),
-                         F.sum("triggers").cast("bigint").alias("triggers"))
-                    .drop("_interval"))
+    trig = materialize(triggers.select(key, "event_time", "triggers"), "trigger-seconds")
+    t = trig.withColumn("_slab", F.floor(F.col("event_time") / F.lit(slab)))
+    in_slab = Window.partitionBy(key, "_slab").orderBy("event_time")
+    before = Window.partitionBy(key).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
+    last_before = (t.groupBy(key, "_slab").agg(F.max("event_time").alias("_smax"))
+                    .select(key, "_slab", F.max("_smax").over(before).alias("_prev_max")))
+    prev = F.coalesce(F.lag("event_time").over(in_slab), F.col("_prev_max"))
+    starts = (t.join(last_before, [key, "_slab"])
+               .withColumn("_start", F.when(prev.isNull() | (F.col("event_time") - prev > F.lit(expire)),
+                                            F.col("event_time"))))
+    start_before = (starts.groupBy(key, "_slab").agg(F.max("_start").alias("_sstart"))
+                          .select(key, "_slab", F.max("_sstart").over(before).alias("_prev_start")))
+    local_start = F.max("_start").over(in_slab.rowsBetween(Window.unboundedPreceding, 0))
+    named = (starts.join(start_before, [key, "_slab"])
+                   .withColumn("_interval", F.coalesce(local_start, F.col("_prev_start"))))
+    return (named.groupBy(key, "_interval")
+                 .agg(F.min("event_time").alias("banned_from"),
+                      (F.max("event_time") + F.lit(expire)).alias("banned_until"),
+                      F.sum("triggers").cast("bigint").alias("triggers"))
+                 .drop("_interval"))
 
 
 def ban_intervals(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:

@@ -112,3 +112,37 @@ def test_streak_resume_from_saved_state(spark):
              streak.streak_state(clicks, DEFAULT_RULE, order=("seq",), initial=saved).collect()}
     assert state["192.0.2.50"] == (1704067205, 1, 1704067205)
     assert state["192.0.2.51"] == (1704067205, 1, None)
+
+
+def _brute_intervals(rows, expire):
+    out, by = [], {}
+    for ip, t, c in rows:
+        by.setdefault(ip, []).append((t, c))
+    for ip, lst in by.items():
+        lst.sort()
+        cur = None
+        for t, c in lst:
+            if cur and t - cur[1] <= expire:
+                cur[1], cur[2] = t, cur[2] + c
+            else:
+                if cur:
+                    out.append((ip, cur[0], cur[1] + expire, cur[2]))
+                cur = [t, t, c]
+        out.append((ip, cur[0], cur[1] + expire, cur[2]))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("slab", [86400, 1000, 50])
+def test_intervals_across_slabs_equal_brute_force(spark, slab):
+    import random
+    rnd = random.Random(slab)
+    rows = []
+    for k in range(30):
+        t = 1_700_000_000 + rnd.randint(0, 1000)
+        for _ in range(rnd.randint(1, 60)):
+            t += rnd.choice([1, 5, 300, 599, 600, 601, 2000, 86397])
+            rows.append((f"198.51.100.{k}", t, rnd.randint(1, 5)))
+    df = spark.createDataFrame(rows, "ip string, event_time bigint, triggers bigint")
+    got = sorted(tuple(r) for r in rate.intervals_from_triggers(df, 600, slab=slab)
+                 .select("ip", "banned_from", "banned_until", "triggers").collect())
+    assert got == _brute_intervals(rows, 600)
