@@ -31,3 +31,28 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(wj.detect_rate(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan or (
         "file_path" not in plan.split("ReadSchema")[1].split("\n")[0])
+
+
+def _window_partitions(plan: str) -> list[list[str]]:
+    """Partition columns of every Window operator in a physical plan string."""
+    import re
+    out = []
+    for m in re.finditer(r"Window \[.*?\], \[([^\]]*)\], \[", plan):
+        out.append([re.sub(r"#\d+L?$", "", c.strip()) for c in m.group(1).split(",") if c.strip()])
+    return out
+
+
+@pytest.mark.parametrize("job", [wj.detect_rate, wj.rate_triggers, wj.ban_intervals, bj.detect_streak,
+                                 rp.url_transitions], ids=lambda j: j.__name__)
+def test_no_window_over_a_whole_address(spark, job):
+    """Hot addresses: windows over clicks are split by time (slab, second or batch), never by address alone.
+
+    Windows over per-chunk summary rows (one row per address and chunk) are the exception they need.
+    """
+    df = job(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    parts = _window_partitions(plan)
+    chunked = [c for c in parts if len(c) >= 2 and c[0] == "ip"]
+    assert chunked, parts
+    assert all(c[1] in ("slab", "_slab", "event_time", "batch_id") for c in chunked), parts
+    assert all(c == ["ip"] or c in chunked for c in parts), parts
