@@ -146,3 +146,14 @@ def test_every_line_lands_exactly_once(spark):
     routed = ingest.classify_lines(lines)
     assert routed.count() == lines.count()
     assert routed.where(F.col("route").isNull()).count() == 0
+
+
+def test_url_host_and_feed(spark):
+    from clickwarden.functions.urls import feed_of, url_host
+    rows = [("https://Shop.Example:8080/a?b=1", "shop.example:8080"), ("http://x.example?q=http://y.example/", "x.example"),
+            ("https://z.example#frag", "z.example"), ("no-scheme/path", None), ("https://", "")]
+    df = spark.createDataFrame(rows, "url string, want string")
+    got = [(r.url, r.host) for r in df.select("url", url_host(F.col("url")).alias("host")).collect()]
+    assert got == [(u, w) for u, w in rows]
+    paths = spark.createDataFrame([("s3a://landing/feed=north/dt=2024-03-05/c.jsonl",), ("s3a://landing/x.jsonl",)], "p string")
+    assert [r[0] for r in paths.select(feed_of(F.col("p"))).collect()] == ["north", None]
