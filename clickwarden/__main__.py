@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--slide", type=int, default=1)
     ap.add_argument("--expire", type=int, default=600)
     ap.add_argument("--lateness", type=int, default=600)
+    ap.add_argument("--history", type=int, default=None, help="bound on per-address ban history, seconds")
     ap.add_argument("--replay", action="store_true")
     ap.add_argument("--master")
     args = ap.parse_args(argv)
@@ -46,9 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "rate":
         q = detectors.start_rate_detection(spark, args.landing, args.out, ckpt, rule, args.lateness, live)
     elif args.command == "registry":
-        q = detectors.start_bot_registry(spark, args.landing, args.out, rule, live)
+        q = detectors.start_bot_registry(spark, args.landing, args.out, rule, live, history_s=args.history)
     elif args.command == "alerts":
-        q = detectors.start_ban_alerts(spark, args.landing, args.out, rule, live)
+        q = detectors.start_ban_alerts(spark, args.landing, args.out, rule, live, history_s=args.history)
     elif args.command == "streak":
         q = detectors.start_streak_detection(kafka_stream(spark, args.brokers, args.topic), args.out, ckpt, rule,
                                              live=live)
