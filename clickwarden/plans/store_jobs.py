@@ -17,8 +17,10 @@ from clickwarden.sources.score_cache import ScoreCacheStore
 
 
 def verdict_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict store after merging every logged batch: one row per key, the last written."""
-    return verdict_store.upsert(tables.verdict_log(spark, folder))
+    """The verdict store after merging every logged batch (one row per key, the last written), written as a table."""
+    merged = verdict_store.upsert(tables.verdict_log(spark, folder))
+    stored = verdict_store.write_store(merged, f"{new_run_dir(spark, 'verdict-store')}/store")
+    return stored.select(*verdict_store.STORE_COLUMNS)
 
 
 def verdict_retry_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickwarden.functions.click_ids import line_click_id
 from clickwarden.operators import ingest, rate
 from clickwarden.rules import DEFAULT_RULE
-from clickwarden.sources import tables
+from clickwarden.session import new_run_dir
+from clickwarden.sources import tables, verdict_store
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +77,11 @@ def rate_triggers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every accepted click labelled by the rate rule."""
-    return rate.detect_rate(_accepted(spark, folder), DEFAULT_RULE)
+    """Every accepted click labelled by the rate rule, written as the verdict store and read back."""
+    verdicts = rate.detect_rate(_accepted(spark, folder), DEFAULT_RULE)
+    stored = verdict_store.store_verdicts(verdicts, f"{new_run_dir(spark, 'verdicts')}/store",
+                                          line_click_id(F.col("event_time"), F.col("line_id")))
+    return stored.select("line_id", "type", "ip", "event_time", "url", "is_bot")
 
 
 def ban_intervals(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,14 @@ from clickwarden.plans import store_jobs as sj
 from clickwarden.plans import wire_jobs as wj
 from tests.conftest import data_dir
 
-JOBS = [wj.detect_rate, wj.rate_triggers, wj.ban_intervals, rp.traffic_report_10min, rp.billable_clicks,
+
+def rate_labels(spark, folder):
+    """The labelling plan of the rate rule (before the verdicts are stored)."""
+    from clickwarden.operators import ingest, rate
+    from clickwarden.sources import tables
+    return rate.detect_rate(ingest.accepted_clicks(tables.wire_lines(spark, folder)))
+
+JOBS = [rate_labels, wj.rate_triggers, wj.ban_intervals, rp.traffic_report_10min, rp.billable_clicks,
         rp.bot_networks, rp.banned_count_per_minute, rp.feed_lateness, rp.landing_file_manifest,
         bj.detect_streak, bj.detect_bucket, bj.policy_disagreement, sj.verdict_store_upsert, sj.verdict_lookup,
         sj.label_interval_join]
@@ -28,7 +35,9 @@ def test_no_python_or_all_pairs(spark, job):
 
 
 def test_scan_reads_only_needed_columns(spark):
-    plan = _plan(wj.detect_rate(spark, data_dir("sf0.001")))
+    from clickwarden.operators import ingest
+    from clickwarden.sources import tables
+    plan = _plan(ingest.accepted_clicks(tables.wire_lines(spark, data_dir("sf0.001"))))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan or (
         "file_path" not in plan.split("ReadSchema")[1].split("\n")[0])
 
@@ -42,7 +51,7 @@ def _window_partitions(plan: str) -> list[list[str]]:
     return out
 
 
-@pytest.mark.parametrize("job", [wj.detect_rate, wj.rate_triggers, wj.ban_intervals, bj.detect_streak,
+@pytest.mark.parametrize("job", [rate_labels, wj.rate_triggers, wj.ban_intervals, bj.detect_streak,
                                  rp.url_transitions], ids=lambda j: j.__name__)
 def test_no_window_over_a_whole_address(spark, job):
     """Hot addresses: windows over clicks are split by time (slab, second or batch), never by address alone.
