@@ -36,8 +36,10 @@ def parse_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that cannot become a stored event, with its first failing reason."""
-    return ingest.rejected_events(_lines(spark, folder))
+    """Every line that cannot become a stored event, with its first failing reason, written to a quarantine table."""
+    path = f"{new_run_dir(spark, 'quarantine')}/rejected"
+    ingest.rejected_events(_lines(spark, folder)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def filter_clicks(spark: SparkSession, folder: str) -> DataFrame:
