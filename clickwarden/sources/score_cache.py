@@ -34,39 +34,58 @@ def _commit_name(version: int) -> str:
 
 
 class ScoreCacheStore:
-    """Versioned snapshots of the score cache below ``root``."""
+    """Versioned snapshots of the score cache below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``retain`` > 0 makes the store delete snapshot folders it wrote itself in
+    this run once they are more than ``retain`` versions old; snapshots of
+    other runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, retain: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.retain = retain
+        self._written: list[tuple[int, str]] = []
 
-    def _commits(self) -> list[tuple[int, str]]:
-        fs, p, jvm = _fs(self.spark, f"{self.root}/_commits")
+    def _versions(self) -> list[int]:
+        fs, p, _ = _fs(self.spark, f"{self.root}/_commits")
         if not fs.exists(p):
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.endswith(".commit"):
-                stream = fs.open(st.getPath())
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                target = reader.readLine()
-                reader.close()
-                out.append((int(name.split(".")[0]), target))
-        return sorted(out)
+        return sorted(int(st.getPath().getName().split(".")[0]) for st in fs.listStatus(p)
+                      if st.getPath().getName().endswith(".commit"))
+
+    def _target(self, version: int) -> str:
+        fs, p, jvm = _fs(self.spark, f"{self.root}/_commits/{_commit_name(version)}")
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        target = reader.readLine()
+        reader.close()
+        return target
+
+    def _commits(self) -> list[tuple[int, str]]:
+        return [(v, self._target(v)) for v in self._versions()]
 
     def latest_version(self) -> int | None:
-        c = self._commits()
-        return c[-1][0] if c else None
+        v = self._versions()
+        return v[-1] if v else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The committed snapshot ``version`` (default: the newest); empty when none exists."""
-        commits = dict(self._commits())
-        if version is None and commits:
-            version = max(commits)
-        if version is None or version not in commits:
+        versions = self._versions()
+        if version is None and versions:
+            version = versions[-1]
+        if version is None or version not in versions:
             return self.spark.createDataFrame([], CACHE_SCHEMA)
-        return self.spark.read.schema(CACHE_SCHEMA).parquet(commits[version])
+        return self.spark.read.schema(CACHE_SCHEMA).parquet(self._target(version))
+
+    def _prune(self) -> None:
+        if self.retain <= 0:
+            return
+        newest = max(v for v, _ in self._written)
+        old = [(v, f) for v, f in self._written if v <= newest - self.retain]
+        for v, folder in old:
+            fs, p, _ = _fs(self.spark, folder)
+            fs.delete(p, True)
+        self._written = [(v, f) for v, f in self._written if v > newest - self.retain]
 
     def write(self, scores: DataFrame, version: int) -> str:
         """Write ``scores`` as snapshot ``version`` and commit it; returns the snapshot folder.
@@ -74,9 +93,8 @@ class ScoreCacheStore:
         A retry of the same version writes a fresh folder and commits it in place
         of the earlier attempt only if that attempt never committed.
         """
-        existing = dict(self._commits())
-        if version in existing:
-            return existing[version]
+        if version in self._versions():
+            return self._target(version)
         folder = f"{self.root}/snapshots/v{version:020d}-{uuid.uuid4().hex}"
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CACHE_SCHEMA.fields if f.name in scores.columns]
         scores.select(*cols).write.mode("errorifexists").parquet(folder)
@@ -90,5 +108,7 @@ class ScoreCacheStore:
         final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{_commit_name(version)}")
         if not fs.rename(tmp, final):
             fs.delete(tmp, False)
-            return dict(self._commits())[version]
+            return self._target(version)
+        self._written.append((version, folder))
+        self._prune()
         return folder
