@@ -144,6 +144,29 @@ def bot_networks(spark: SparkSession, folder: str) -> DataFrame:
                .where(F.col("bot_ips") > 0))
 
 
+def partner_bot_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner feed and UTC day: accepted clicks, bot clicks, bot addresses and the bot share."""
+    clicks = _accepted(spark, folder, "file_path").withColumn("feed", feed_of(F.col("file_path"))).drop("file_path")
+    lab = rate.label_clicks(clicks, DEFAULT_RULE)
+    per = lab.groupBy("feed", "event_date", "ip").agg(F.count(F.lit(1)).alias("_c"), F.count_if("is_bot").alias("_b"))
+    return (per.groupBy("feed", "event_date")
+               .agg(F.sum("_c").cast("bigint").alias("clicks"), F.sum("_b").cast("bigint").alias("bot_clicks"),
+                    F.count_if(F.col("_b") > 0).alias("bot_ips"))
+               .withColumn("bot_share", F.col("bot_clicks") / F.col("clicks")))
+
+
+def bot_ip_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour: ban intervals starting and ending in it, to see how fast bot farms rotate addresses."""
+    iv = rate.ban_intervals(_accepted(spark, folder), DEFAULT_RULE)
+    starts = iv.groupBy(floor_to(F.col("banned_from"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("bans_started"))
+    ends = iv.groupBy(floor_to(F.col("banned_until"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("bans_ended"))
+    return (starts.join(ends, "hour_start", "full")
+                  .select("hour_start", F.coalesce("bans_started", F.lit(0)).alias("bans_started"),
+                          F.coalesce("bans_ended", F.lit(0)).alias("bans_ended")))
+
+
 def bot_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     """Per bot address: ban intervals, first trigger, last release and total banned time."""
     iv = rate.ban_intervals(_accepted(spark, folder), DEFAULT_RULE)
@@ -442,3 +465,19 @@ ADDRESS_SPELLINGS_SQL = f"""
 SELECT lower(trim(ip)) AS address, count(DISTINCT ip) AS spellings, count(*) AS lines
 FROM ({ingest.DROP_MALFORMED_SQL}) WHERE ip IS NOT NULL GROUP BY 1 HAVING count(DISTINCT ip) >= 2
 """
+
+PARTNER_BOT_SHARE_SQL = f"""
+SELECT {_FEED} AS feed, DATE '1970-01-01' + CAST(floor(event_time / 86400) AS INTEGER) AS event_date,
+       count(*) AS clicks, count(*) FILTER (WHERE is_bot) AS bot_clicks,
+       count(DISTINCT ip) FILTER (WHERE is_bot) AS bot_ips, count(*) FILTER (WHERE is_bot) / count(*) AS bot_share
+FROM (SELECT l.*, a.file_path FROM ({_LAB}) l JOIN ({_ACC}) a USING (line_id)) GROUP BY 1, 2
+"""
+
+BOT_IP_CHURN_SQL = f"""
+WITH iv AS ({_IV}),
+s AS (SELECT CAST(floor(banned_from / 3600) * 3600 AS BIGINT) AS hour_start, count(*) AS bans_started FROM iv GROUP BY 1),
+e AS (SELECT CAST(floor(banned_until / 3600) * 3600 AS BIGINT) AS hour_start, count(*) AS bans_ended FROM iv GROUP BY 1)
+SELECT coalesce(s.hour_start, e.hour_start) AS hour_start, coalesce(bans_started, 0) AS bans_started,
+       coalesce(bans_ended, 0) AS bans_ended
+FROM s FULL OUTER JOIN e ON s.hour_start = e.hour_start
+"""

@@ -37,6 +37,8 @@ JOBS = {
     "reject_reason_counts": (rp.reject_reason_counts, rp.REJECT_REASON_COUNTS_SQL),
     "repeated_payloads": (rp.repeated_payloads, rp.REPEATED_PAYLOADS_SQL),
     "address_spellings": (rp.address_spellings, rp.ADDRESS_SPELLINGS_SQL),
+    "partner_bot_share": (rp.partner_bot_share, rp.PARTNER_BOT_SHARE_SQL),
+    "bot_ip_churn": (rp.bot_ip_churn, rp.BOT_IP_CHURN_SQL),
     "broker_offset_gaps": (bj.broker_offset_gaps, bj.BROKER_OFFSET_GAPS_SQL),
     "broker_click_ingest": (bj.broker_click_ingest_batch, bj.BROKER_CLICK_INGEST_SQL),
     "detect_streak": (bj.detect_streak, bj.DETECT_STREAK_SQL),
