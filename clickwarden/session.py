@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,15 +64,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Run folders this process made, by application; ``release_runs`` removes them.
+_RUNS: dict[str, list[str]] = {}
+
+
+def _path_and_fs(spark: SparkSession, path: str):
+    """A Hadoop path with its file system, so that shared folders of any kind work alike."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    target, fs = _path_and_fs(spark, path)
+    fs.mkdirs(target)
+    _RUNS.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def release_runs(spark: SparkSession) -> None:
+    """Remove every run folder that this process made for the session's application.
+
+    Call it when no result that reads intermediate tables is needed any more.
+    """
+    for path in _RUNS.pop(spark.sparkContext.applicationId, []):
+        target, fs = _path_and_fs(spark, path)
+        fs.delete(target, True)
 
 
 _SHIPPED: set[str] = set()
@@ -98,9 +117,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     target = f"{new_run_dir(spark, 'pyfiles')}/clickwarden.zip"
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    path, fs = _path_and_fs(spark, target)
     out = fs.create(path, True)
     out.write(bytearray(buf.getvalue()))
     out.close()
