@@ -14,11 +14,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwarden.llm import near_duplicates, packing, quality_rules
+from clickwarden.llm import language, near_duplicates, packing, quality_rules
 from clickwarden.session import materialize
 from clickwarden.sources.tables import read_table
 
 
+# A text is kept if one language holds at least this share of it.
+LEAST_LANGUAGE_SHARE = 0.4
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with a main language; those without letters and jumbles of languages go."""
+    labelled = language.label_texts(docs, language.fit(docs))
+    return docs.join(labelled.filter(F.col("score") >= LEAST_LANGUAGE_SHARE).select("doc_id"), "doc_id", "left_semi")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep; ``labels`` in ``folder`` calibrates the rules."""
     judged = quality_rules.judge_documents(docs, read_table(spark, folder, "labels"))
@@ -37,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language", keep_known_languages),
     ("quality rules", keep_good_quality),
     ("near duplicates", drop_near_duplicates),
     ("packing", pack_sequences),
