@@ -66,7 +66,7 @@ def _post(rows: DataFrame, pivots: np.ndarray, block_rows: int, blocks: int) ->
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (
                 every[a:a + block_rows], pivot_places(part, pivots), part)], names=["ids", "places", "vectors"])
 
-    return rows.repartition(blocks, "id").mapInArrow(post, _BLOCK)
+    return rows.repartition(blocks).mapInArrow(post, _BLOCK)
 
 
 def search_block(query_places: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, places: np.ndarray, vectors: np.ndarray,
