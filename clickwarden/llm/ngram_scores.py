@@ -69,8 +69,10 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
 
 
-def _places(hashes: np.ndarray, level: int, probe: int, bits: np.ndarray | int) -> np.ndarray:
-    return (mix(hashes + np.uint64(((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15) % (1 << 64))) % np.asarray(bits, np.uint64)).astype(np.int64)
+def _places(hashes: np.ndarray, level: int, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    """Bit numbers below ``bits``, which is under 2**32."""
+    salt = np.uint64(((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15) % (1 << 64))
+    return (mix(hashes + salt) >> np.uint64(32)) * bits >> np.uint64(32)
 
 
 def filter_part(hashes: np.ndarray, counts: np.ndarray, max_bytes: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def filter_part(hashes: np.ndarray, counts: np.ndarray, max_bytes: int) -> np.nd
     for k in range(int(level.max(initial=0))):
         own = hashes[level > k]
         for probe in range(PROBES):
-            bits[_places(own, k, probe, size * 8)] = True
+            bits[_places(own, k, probe, np.uint64(size * 8))] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -105,12 +107,13 @@ class NgramModel:
         found = np.zeros(len(hashes), np.int64)
         if not buckets or not self.tokens:
             return _MEANING[found]
-        part = bucket_of(hashes, buckets)
-        own, first, size = np.arange(len(hashes)), self.begin[part], self.begin[part + 1] - self.begin[part]
+        part, begin = bucket_of(hashes, buckets), self.begin.astype(np.uint64)
+        own, first, size = np.arange(len(hashes)), begin[part], np.diff(begin)[part]
         for level in range(len(LEVELS)):
             for probe in range(PROBES):
-                at = first[own] + _places(hashes[own], level, probe, size[own])
-                own = own[(self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+                at = first + _places(hashes, level, probe, size)
+                hit = np.flatnonzero(self.data[at >> np.uint64(3)] & (np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)))
+                own, hashes, first, size = own[hit], hashes[hit], first[hit], size[hit]
             if not len(own):
                 break
             found[own] = level + 1
@@ -225,12 +228,13 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     counted = materialize(_count(_stretches(rows, buckets), buckets), "ngram-counts")
-    parts = counted.filter("bucket is not null").select("bucket", "part", "tokens", "types", "entries").collect()  # MAX_FILTER_BYTES at most
-    by_bucket = {r.bucket: np.frombuffer(r.part, np.uint8) for r in parts}
-    pieces = [by_bucket.get(k, np.zeros(8, np.uint8)) for k in range(buckets)]
-    model = NgramModel(np.concatenate(pieces), np.r_[0, np.cumsum([len(p) * 8 for p in pieces])], sum(r.tokens for r in parts),
-                       sum(r.types for r in parts), sum(r.entries for r in parts))
-    del parts, by_bucket, pieces
+    pieces, totals = [np.zeros(8, np.uint8)] * buckets, np.zeros(3, np.int64)
+    for r in counted.filter("bucket is not null").select("bucket", "part", "tokens", "types", "entries").toLocalIterator():
+        pieces[r.bucket] = np.frombuffer(r.part, np.uint8)  # MAX_FILTER_BYTES in all
+        totals += (r.tokens, r.types, r.entries)
+    edges = np.r_[0, np.cumsum([len(p) * 8 for p in pieces])]
+    model = NgramModel(np.concatenate(pieces), edges, *totals.tolist())
+    del pieces
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
