@@ -43,8 +43,8 @@ def _ipv6_alternatives() -> list[str]:
     return alts
 
 
-IPV4_PATTERN = rf"^{_IPV4}$"
-IPV6_PATTERN = "^(?:" + "|".join(_ipv6_alternatives()) + ")$"
+IPV4_PATTERN = rf"^{_IPV4}\z"
+IPV6_PATTERN = "^(?:" + "|".join(_ipv6_alternatives()) + ")\\z"
 # The same patterns without anchors, for engines with full-match functions.
 IPV4_BODY = _IPV4
 IPV6_BODY = "(?:" + "|".join(_ipv6_alternatives()) + ")"

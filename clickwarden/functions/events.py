@@ -16,7 +16,10 @@ WIRE_FIELDS = ("type", "ip", "event_time", "url")
 WIRE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in WIRE_FIELDS])
 
 # An event time is an optional sign and decimal digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+# Numbers whose text a parser would change: with a point or exponent, negative zero, or very long.
+_ODD_NUMBER = r"-?(?:[0-9]+[.eE][0-9.eE+-]*|0+|[0-9]{19,})"
 
 
 def parse_wire(value: Column) -> tuple[Column, Column]:
@@ -39,9 +42,15 @@ def parse_wire(value: Column) -> tuple[Column, Column]:
     return ok, as_array
 
 
-def wire_field(parsed: Column, name: str) -> Column:
-    """A member of a parsed line as text: strings unescaped, numbers as their text, JSON null as null."""
-    return F.try_variant_get(parsed, f"$[0].{name}", "string")
+def wire_field(parsed: Column, name: str, value: Column) -> Column:
+    """A member of a parsed line as text: strings unescaped, numbers as written, JSON null as null.
+
+    The parser keeps a number's worth, not its text, so the few numbers that can be
+    written in several ways are read from the line itself.
+    """
+    written = F.regexp_extract(value, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*({_ODD_NUMBER})[ \t\r\n]*[,}}]', 1)
+    text = F.try_variant_get(parsed, f"$[0].{name}", "string")
+    return F.when(value.rlike(rf":[ \t\r\n]*{_ODD_NUMBER}[ \t\r\n]*[,}}]") & (written != ""), written).otherwise(text)
 
 
 def is_single_object(value: Column) -> Column:
@@ -55,13 +64,13 @@ def strict_epoch(text: Column) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """The UTC instant ``seconds`` after the epoch."""
-    return F.timestamp_seconds(seconds)
+    """The UTC instant ``seconds`` after the epoch; null beyond the range of timestamps."""
+    return F.when(seconds.between(-(2**63 // 10**6) + 1, 2**63 // 10**6 - 1), F.timestamp_seconds(seconds))
 
 
 def epoch_date(seconds: Column) -> Column:
-    """The UTC calendar date of an epoch second."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar date of an epoch second; null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
 
 
 def timestamp_to_epoch(ts: Column) -> Column:

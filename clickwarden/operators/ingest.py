@@ -32,14 +32,16 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     A line that is not exactly one JSON object gets four nulls and
     ``malformed = true``.  Members are matched case-sensitively, extra members are
     ignored and nothing is trimmed or case-folded.  The line is parsed once in
-    its own projection, so each field reads the same parsed value.
+    its own projection, so each field reads the same parsed value.  Of a repeated
+    member the last one counts; the session is set to parse such objects.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ok, parsed = parse_wire(F.col(value))
     # The parse and the field reads share one projection, where the common
     # parse is evaluated once.  The results then pass a one-row generator: a
     # later filter on them cannot be pushed below it, so the parse is never
     # inlined into (and repeated by) a filter.
-    read = lines.select("*", ok.alias("_ok"), *[F.when(ok, wire_field(parsed, f)).alias(f"_{f}") for f in WIRE_FIELDS])
+    read = lines.select("*", ok.alias("_ok"), *[F.when(ok, wire_field(parsed, f, F.col(value))).alias(f"_{f}") for f in WIRE_FIELDS])
     carried = F.struct(*[F.col(f"_{f}").alias(f) for f in WIRE_FIELDS], (~F.col("_ok")).alias("malformed"))
     staged = read.select(*[F.col(c) for c in lines.columns], F.inline(F.array(carried)))
     return staged

@@ -39,17 +39,18 @@ def slab_width(halo: int) -> int:
 def with_halo(rows: DataFrame, halo: int, time: str = "event_time") -> DataFrame:
     """Assign each row to its time slab and copy rows within ``halo`` s of the next slab into it.
 
-    Adds ``slab`` and ``is_halo``.  A window whose frame looks back at most
+    Adds ``slab``, ``place`` (seconds since the slab's start) and ``is_halo``.  A window whose frame looks back at most
     ``halo`` seconds, partitioned by (key, slab), then sees every row it needs;
     only rows with ``is_halo = false`` are results.
     """
     width = slab_width(halo)
-    slab = F.floor(F.col(time) / F.lit(width))
-    next_start = (slab + 1) * F.lit(width)
-    slabs = F.when(F.col(time) + F.lit(halo) >= next_start,
-                   F.array(F.struct(slab.alias("slab"), F.lit(False).alias("is_halo")),
-                           F.struct((slab + 1).alias("slab"), F.lit(True).alias("is_halo")))
-                   ).otherwise(F.array(F.struct(slab.alias("slab"), F.lit(False).alias("is_halo"))))
+    # On whole numbers and without sums, so that every 64-bit time has its slab.
+    place = F.pmod(F.col(time), F.lit(width))
+    slab = F.expr(f"`{time}` div {width}L - if(`{time}` % {width}L < 0, 1L, 0L)")
+    slabs = F.when(place >= F.lit(width - halo),
+                   F.array(F.struct(slab.alias("slab"), place.alias("place"), F.lit(False).alias("is_halo")),
+                           F.struct((slab + 1).alias("slab"), (place - width).alias("place"), F.lit(True).alias("is_halo")))
+                   ).otherwise(F.array(F.struct(slab.alias("slab"), place.alias("place"), F.lit(False).alias("is_halo"))))
     return rows.select("*", F.inline(slabs))
 
 
@@ -62,7 +63,7 @@ def second_labels(seconds: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip"
     """
     halo = rule.expire + rule.window - 1
     rows = with_halo(seconds, halo)
-    order = Window.partitionBy(key, "slab").orderBy("event_time")
+    order = Window.partitionBy(key, "slab").orderBy("place")
     n = F.sum("clicks").over(order.rangeBetween(-(rule.window - 1), 0))
     rows = rows.withColumn("n", n).withColumn("is_trigger", F.col("n") > F.lit(rule.count))
     trig_time = F.when(F.col("is_trigger"), F.col("event_time"))
@@ -76,7 +77,7 @@ def second_labels(seconds: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip"
 def second_counts_in_window(seconds: DataFrame, window: int, key: str = "ip") -> DataFrame:
     """Per (key, second): ``n``, the clicks in ``(t - window, t]``."""
     rows = with_halo(seconds, window - 1)
-    order = Window.partitionBy(key, "slab").orderBy("event_time").rangeBetween(-(window - 1), 0)
+    order = Window.partitionBy(key, "slab").orderBy("place").rangeBetween(-(window - 1), 0)
     return (rows.withColumn("n", F.sum("clicks").over(order))
                 .where(~F.col("is_halo")).select(key, "event_time", "clicks", "n"))
 
@@ -138,7 +139,7 @@ def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", s
                     .select(key, "_slab", F.max("_smax").over(before).alias("_prev_max")))
     prev = F.coalesce(F.lag("event_time").over(in_slab), F.col("_prev_max"))
     starts = (t.join(last_before, [key, "_slab"])
-               .withColumn("_start", F.when(prev.isNull() | (F.col("event_time") - prev > F.lit(expire)),
+               .withColumn("_start", F.when(prev.isNull() | F.coalesce(F.try_subtract(F.col("event_time"), prev) > F.lit(expire), F.lit(True)),
                                             F.col("event_time"))))
     start_before = (starts.groupBy(key, "_slab").agg(F.max("_start").alias("_sstart"))
                           .select(key, "_slab", F.max("_sstart").over(before).alias("_prev_start")))
@@ -147,7 +148,7 @@ def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", s
                    .withColumn("_interval", F.coalesce(local_start, F.col("_prev_start"))))
     return (named.groupBy(key, "_interval")
                  .agg(F.min("event_time").alias("banned_from"),
-                      (F.max("event_time") + F.lit(expire)).alias("banned_until"),
+                      F.coalesce(F.try_add(F.max("event_time"), F.lit(expire)), F.lit(2**63 - 1)).alias("banned_until"),
                       F.sum("triggers").cast("bigint").alias("triggers"))
                  .drop("_interval"))
 

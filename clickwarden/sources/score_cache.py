@@ -64,8 +64,9 @@ class ScoreCacheStore:
     def _commits(self) -> list[tuple[int, str]]:
         return [(v, self._target(v)) for v in self._versions()]
 
-    def latest_version(self) -> int | None:
-        v = self._versions()
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest below ``before``."""
+        v = [x for x in self._versions() if before is None or x < before]
         return v[-1] if v else None
 
     def read(self, version: int | None = None) -> DataFrame:

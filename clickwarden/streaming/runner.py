@@ -10,12 +10,6 @@ def trigger(writer: DataStreamWriter, live: bool, interval: str = "1 second") ->
     return writer.trigger(processingTime=interval) if live else writer.trigger(availableNow=True)
 
 
-def finish(query: StreamingQuery, timeout_s: int = 1800) -> None:
-    """Wait for a replay to end; a query that fails or does not end in time raises."""
-    ended = query.awaitTermination(timeout_s)
-    if not ended:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish within {timeout_s} s")
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"streaming query {query.name} failed: {err}")
+def finish(query: StreamingQuery) -> None:
+    """Wait for a replay to end, however long it takes; a query that fails raises."""
+    query.awaitTermination()

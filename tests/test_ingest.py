@@ -157,3 +157,42 @@ def test_url_host_and_feed(spark):
     assert got == [(u, w) for u, w in rows]
     paths = spark.createDataFrame([("s3a://landing/feed=north/dt=2024-03-05/c.jsonl",), ("s3a://landing/x.jsonl",)], "p string")
     assert [r[0] for r in paths.select(feed_of(F.col("p"))).collect()] == ["north", None]
+
+
+# Lines made up for the tests: times and addresses that a parser or a sum could trip over.
+ODD_TIMES = {"1704067200.0": None, '"1704067200\\n"': None, "17e8": None, "1.50": None, "-0": 0, "1709640000000": 1709640000000,
+             "1709640000000000": 1709640000000000, str(2**63 - 1): 2**63 - 1, str(-2**63): -2**63, "1" + "0" * 40: None}
+
+
+def _odd_lines(spark):
+    values = [f'{{"type":"click","ip":"192.0.2.1","event_time":{t},"url":"u"}}' for t in ODD_TIMES]
+    values += ['{"type":"click","ip":"192.0.2.1\\n","event_time":1,"url":"u"}', '{"type":"click","ip":"::1\\n","event_time":1,"url":"u"}',
+               '{"type":"click","x":1,"x":2,"ip":"::1","event_time":1,"url":"u"}']
+    return spark.createDataFrame([(i, "f", i, None, v) for i, v in enumerate(values)],
+                                 "line_id long, file_path string, line_no int, landed_at timestamp, value string")
+
+
+def test_every_line_has_one_place_whatever_its_time(spark):
+    from clickwarden.operators.ingest import classify_lines, parse_events
+    lines = _odd_lines(spark)
+    text = {r.line_id: r.event_time for r in parse_events(lines).collect()}
+    assert [text[i] for i in (0, 2, 3, 4)] == ["1704067200.0", "17e8", "1.50", "-0"]
+    rows = {r.line_id: r for r in classify_lines(lines).select("line_id", "event_time", "reason").collect()}
+    assert len(rows) == len(ODD_TIMES) + 3
+    for i, want in enumerate(ODD_TIMES.values()):
+        assert rows[i].event_time == want and rows[i].reason == (None if want is not None else "bad_event_time")
+    assert [rows[len(ODD_TIMES) + k].reason for k in range(3)] == ["bad_ip", "bad_ip", None]
+
+
+def test_labels_and_ids_survive_every_accepted_time(spark):
+    from pyspark.sql import functions as F
+
+    from clickwarden.functions.click_ids import line_click_id
+    from clickwarden.operators import rate
+    from clickwarden.operators.ingest import accepted_clicks
+    from clickwarden.rules import Rule
+    clicks = accepted_clicks(_odd_lines(spark))
+    accepted = sum(t is not None for t in ODD_TIMES.values()) + 1
+    assert all(r.is_bot for r in rate.detect_rate(clicks, Rule(count=0)).collect())
+    assert rate.ban_intervals(clicks, Rule(count=0)).count() == accepted
+    assert clicks.select(line_click_id(F.col("event_time"), F.col("line_id")).alias("id")).distinct().count() == accepted
