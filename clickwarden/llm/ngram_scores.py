@@ -39,8 +39,8 @@ BITS_PER_ENTRY = 8
 PROBES = 3
 DISCOUNT = 0.75
 # About this much text is counted by one task at once.
-BUCKET_BYTES = 32_000_000
-STRETCH_BYTES = 16_000_000
+BUCKET_BYTES = 24_000_000
+STRETCH_BYTES = 6_000_000
 
 _END = np.uint64(0x9FB21C651E98DF25)
 
@@ -143,12 +143,13 @@ def _stretches(rows: DataFrame, buckets: int) -> DataFrame:
                     if size > STRETCH_BYTES or done - begin > 50_000:
                         break
                 word, text = np.concatenate(words), np.concatenate(texts)
+                pair, pair_counts = np.unique(np.concatenate(pairs), return_counts=True)
+                del words, pairs, texts
                 order = np.argsort(word, kind="stable")
                 word, text = word[order], text[order]
                 starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
                 repeats = np.diff(np.r_[starts, len(word)])
                 learned = np.add.reduceat(learn[begin + text].astype(np.int64), starts)
-                pair, pair_counts = np.unique(np.concatenate(pairs), return_counts=True)
                 cut = np.searchsorted(bucket_of(word[starts], buckets), np.arange(buckets + 1))
                 pair_cut = np.searchsorted(bucket_of(pair, buckets), np.arange(buckets + 1))
                 ends = np.r_[starts, len(word)]
