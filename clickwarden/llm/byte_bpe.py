@@ -37,7 +37,7 @@ from clickwarden.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text taken up at once by one task.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
 
 # UTF-8 never holds these two bytes, so they can mark borders between pieces of text.
 _TOKEN_END, _PIECE_END = 0xFF, 0xFE
