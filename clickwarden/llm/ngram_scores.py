@@ -229,17 +229,17 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     counted = materialize(_count(_stretches(rows, buckets), buckets), "ngram-counts")
-    pieces, totals = [np.zeros(8, np.uint8)] * buckets, np.zeros(3, np.int64)
+    pieces, totals = [bytes(8)] * buckets, np.zeros(3, np.int64)
     for r in counted.filter("bucket is not null").select("bucket", "part", "tokens", "types", "entries").toLocalIterator():
-        pieces[r.bucket] = np.frombuffer(r.part, np.uint8)  # MAX_FILTER_BYTES in all
+        pieces[r.bucket] = bytes(r.part)  # MAX_FILTER_BYTES in all
         totals += (r.tokens, r.types, r.entries)
     edges = np.r_[0, np.cumsum([len(p) * 8 for p in pieces])]
-    model = NgramModel(np.concatenate(pieces), edges, *totals.tolist())
+    shared = spark.sparkContext.broadcast(b"".join(pieces))  # plain bytes, which workers load without a second copy
     del pieces
-    shared = spark.sparkContext.broadcast(model)
+    tokens, types, entries = totals.tolist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = NgramModel(np.frombuffer(shared.value, np.uint8), edges, tokens, types, entries)
         for batch in batches:
             for a, b, block in blocks(batch.column(1)):
                 n, value = text_log10(block, own)
@@ -248,8 +248,8 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     scored = rows.select("id", "text").mapInArrow(score, "id long, n_tokens long, score double")
     sums = counted.filter("bucket is null").groupBy("id").agg(F.sum("log_sum").alias("_sum"), F.sum("known").alias("n_known"))
     return scored.join(sums, "id").select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("_sum") - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))).alias("base_score"), "score")
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("_sum") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
