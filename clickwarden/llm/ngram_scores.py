@@ -41,6 +41,8 @@ DISCOUNT = 0.75
 # About this much text is counted by one task at once.
 BUCKET_BYTES = 24_000_000
 STRETCH_BYTES = 6_000_000
+# Text scored at once, small beside the filter that each worker holds.
+SCORED_BYTES = 1_000_000
 
 _END = np.uint64(0x9FB21C651E98DF25)
 
@@ -241,7 +243,7 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = NgramModel(np.frombuffer(shared.value, np.uint8), edges, tokens, types, entries)
         for batch in batches:
-            for a, b, block in blocks(batch.column(1)):
+            for a, b, block in blocks(batch.column(1), SCORED_BYTES):
                 n, value = text_log10(block, own)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(n), pa.array(value)], names=["id", "n_tokens", "score"])
 
