@@ -22,7 +22,7 @@ from clickwarden.sources.tables import read_table
 
 SHARDS = 24
 SEED = 20_240_305
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 
 
 def _ranked(rows: DataFrame, name: str, groups: list[str], bucket: Column, order: list[str]) -> DataFrame:
