@@ -2,7 +2,8 @@
 
 The corpus is counted in two steps.  Each task lists, for a stretch of its texts,
 the different words and word pairs as 64-bit hashes; buckets of hashes then meet in
-one task each, which has the exact counts of its words and pairs.  There, counts are
+one task each, which has the exact counts of its words and pairs.  The word counts go
+back to their stretches, where they are summed by text.  For the filter, counts are
 rounded to levels about a quarter apart, and an entry of level L is put into the
 bucket's part of the filter once for every level up to L.  Workers hold the whole
 filter and read a count by asking for one level after another until one is missing.
@@ -26,6 +27,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,7 @@ STRETCH_BYTES = 6_000_000
 SCORED_BYTES = 1_000_000
 
 _END = np.uint64(0x9FB21C651E98DF25)
+_NO_ID = -(1 << 63)
 
 
 def _levels() -> np.ndarray:
@@ -126,16 +130,33 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+_COUNTED = ("stretch long, bucket int, ids binary, keys binary, texts binary, repeats binary, counts binary, "
+            "part binary, tokens long, types long, entries long")
+_LISTED = "home int, stretch long, bucket int, ids binary, keys binary, texts binary, repeats binary, words binary, learned binary, pairs binary, pair_counts binary"
+
+
+
+def _records(schema: str, rows: list[dict]) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.table({c.split()[0]: pa.array([r.get(c.split()[0]) for r in rows], kinds[c.split()[1]]) for c in schema.split(", ")})
+
+
 def _stretches(rows: DataFrame, buckets: int) -> DataFrame:
-    """For each stretch of texts and bucket: words, their training counts and texts, and training pairs with counts."""
+    """Stretches of texts as rows for the buckets that count them.
+
+    A stretch gives one row on its texts (``bucket`` is null), which any bucket may carry, and for each
+    bucket one with its different words, their training counts, and training pairs with counts.
+    """
     def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, learn = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            learn = batch.column(3).to_numpy(zero_copy_only=False).astype(bool)
             done = 0
             while done < len(batch):
                 words, pairs, texts, begin = [], [], [], done
                 size = 0
-                for a, b, block in blocks(batch.column(1).slice(begin)):
+                for a, b, block in blocks(batch.column(2).slice(begin)):
                     t, p, i = tokens_of(block)
                     own = learn[begin + a:begin + b][i]
                     words.append(t)
@@ -150,58 +171,84 @@ def _stretches(rows: DataFrame, buckets: int) -> DataFrame:
                 order = np.argsort(word, kind="stable")
                 word, text = word[order], text[order]
                 starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-                repeats = np.diff(np.r_[starts, len(word)])
-                learned = np.add.reduceat(learn[begin + text].astype(np.int64), starts)
-                cut = np.searchsorted(bucket_of(word[starts], buckets), np.arange(buckets + 1))
+                repeats = np.diff(np.r_[starts, len(word)]).astype(np.uint32)
+                learned = np.add.reduceat(learn[begin + text].astype(np.uint32), starts, dtype=np.uint32)
+                word = word[starts]
+                carrier = int(bucket_of(mix(np.array([stretch], np.uint64)), buckets)[0])
+                yield from _records(_LISTED, [{
+                    "home": carrier, "stretch": stretch, "ids": ids[begin:done].tobytes(), "keys": keys[begin:done].tobytes(),
+                    "texts": text.astype(_place_kind(done - begin)).tobytes(), "repeats": repeats.tobytes()}]).to_batches()
+                cut = np.searchsorted(bucket_of(word, buckets), np.arange(buckets + 1))
                 pair_cut = np.searchsorted(bucket_of(pair, buckets), np.arange(buckets + 1))
-                ends = np.r_[starts, len(word)]
-                for k in range(buckets):
-                    a, b, c, d = cut[k], cut[k + 1], pair_cut[k], pair_cut[k + 1]
-                    if a == b and c == d:
-                        continue
-                    held, place = np.unique(text[ends[a]:ends[b]], return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                        word[starts[a:b]], repeats[a:b].astype(np.uint32), learned[a:b].astype(np.uint32), ids[begin + held],
-                        place.astype(np.uint32 if len(held) > 65_535 else np.uint16), pair[c:d], pair_counts[c:d].astype(np.uint32)))],
-                        names=["bucket", "words", "repeats", "learned", "ids", "texts", "pairs", "pair_counts"])
+                for k in np.flatnonzero(np.diff(cut) + np.diff(pair_cut)).tolist():
+                    own, paired = slice(cut[k], cut[k + 1]), slice(pair_cut[k], pair_cut[k + 1])
+                    yield from _records(_LISTED, [{
+                        "home": k, "stretch": stretch, "bucket": k, "words": word[own].tobytes(), "learned": learned[own].tobytes(),
+                        "pairs": pair[paired].tobytes(), "pair_counts": pair_counts[paired].astype(np.uint32).tobytes()}]).to_batches()
+                stretch += 1
+
+    return rows.mapInArrow(list_tokens, _LISTED)
 
-    return rows.mapInArrow(list_tokens, "bucket int, words binary, repeats binary, learned binary, ids binary, texts binary, pairs binary, pair_counts binary")
+
+def _place_kind(texts: int) -> type:
+    return np.uint16 if texts <= 65_536 else np.uint32
+
+
+def _joined(arrays: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(arrays), kind)
 
 
 def _count(stretches: DataFrame, buckets: int) -> DataFrame:
-    """One row per bucket with its part of the filter and totals, and one per text it met with sums over its words there."""
+    """Per bucket one row with its part of the filter and totals, and for each stretch the counts of its words there.
+
+    Rows on the texts of a stretch pass through.
+    """
     def count(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        words, learned = read("words", np.uint64), read("learned", np.uint32)
-        types, which = np.unique(np.concatenate(words), return_inverse=True)
-        counts = np.bincount(which, weights=np.concatenate(learned), minlength=len(types)).astype(np.int64)
-        ids, sums, known, at = [], [], [], 0
-        for own, repeats, texts, stretch_ids in zip(words, read("repeats", np.uint32), table.column("texts").to_pylist(), read("ids", np.int64)):
-            text = np.frombuffer(texts, np.uint32 if len(stretch_ids) > 65_535 else np.uint16)
-            each = np.repeat(counts[which[at:at + len(own)]], repeats)
-            ids.append(stretch_ids)
-            sums.append(np.bincount(text, weights=np.log10(each + 1), minlength=len(stretch_ids)))
-            known.append(np.bincount(text, weights=each > 0, minlength=len(stretch_ids)))
-            at += len(own)
-        pairs = np.concatenate(read("pairs", np.uint64))
+        on_texts = table.filter(pc.is_null(table.column("bucket")))
+        own = table.filter(pc.is_valid(table.column("bucket")))
+        del table
+        out = on_texts.select(["stretch", "ids", "keys", "texts", "repeats"]).to_pylist()
+        if not len(own):
+            return _records(_COUNTED, out)
+        column = lambda name: own.column(name).to_pylist()
+        words = column("words")
+        types, which = np.unique(_joined(words, np.uint64), return_inverse=True)
+        counts = np.bincount(which, weights=_joined(column("learned"), np.uint32), minlength=len(types)).astype(np.int64)
+        at, bucket = 0, own.column("bucket")[0].as_py()
+        for stretch, held in zip(column("stretch"), words):
+            size = len(held) // 8
+            out.append({"stretch": stretch, "bucket": bucket, "counts": counts[which[at:at + size]].tobytes()})
+            at += size
+        del words, which
+        pairs = _joined(column("pairs"), np.uint64)
         order = np.argsort(pairs)
-        pairs, pair_counts = pairs[order], np.concatenate(read("pair_counts", np.uint32))[order].astype(np.int64)
+        pairs, pair_counts = pairs[order], _joined(column("pair_counts"), np.uint32)[order].astype(np.int64)
         starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
         pairs, pair_counts = pairs[starts], np.add.reduceat(pair_counts, starts) if len(starts) else pair_counts
         seen = counts > 0
         part = filter_part(np.r_[types[seen], pairs], np.r_[counts[seen], pair_counts], MAX_FILTER_BYTES // buckets)
-        every, n = np.concatenate(ids), sum(map(len, ids))
-        blank = lambda kind: pa.nulls(n, kind)
-        return pa.table({
-            "id": pa.concat_arrays([pa.array(every), pa.nulls(1, pa.int64())]),
-            "log_sum": np.r_[np.concatenate(sums), 0.0], "known": np.r_[np.concatenate(known), 0].astype(np.int64),
-            "bucket": pa.concat_arrays([blank(pa.int32()), table.column("bucket").combine_chunks().slice(0, 1).cast(pa.int32())]),
-            "part": pa.concat_arrays([blank(pa.binary()), pa.array([part.tobytes()], pa.binary())]),
-            "tokens": np.r_[np.zeros(n, np.int64), counts.sum()], "types": np.r_[np.zeros(n, np.int64), seen.sum()],
-            "entries": np.r_[np.zeros(n, np.int64), seen.sum() + len(pairs)]})
+        out.append({"bucket": bucket, "part": part.tobytes(), "tokens": int(counts.sum()), "types": int(seen.sum()),
+                    "entries": int(seen.sum()) + len(pairs)})
+        return _records(_COUNTED, out)
+
+    return stretches.groupBy("home").applyInArrow(count, _COUNTED)
+
+
+def _word_sums(counted: DataFrame) -> DataFrame:
+    """Sums over the words of each text, put together stretch by stretch."""
+    def add_up(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        texts = next(r for r in rows if r["bucket"] is None)
+        # Words are in the order of their hashes, hence of their buckets.
+        counts = _joined([r["counts"] for r in sorted((r for r in rows if r["bucket"] is not None), key=lambda r: r["bucket"])], np.int64)
+        ids = np.frombuffer(texts["ids"], np.int64)
+        each, text = np.repeat(counts, np.frombuffer(texts["repeats"], np.uint32)), np.frombuffer(texts["texts"], _place_kind(len(ids)))
+        return pa.table({"id": ids, "key": np.frombuffer(texts["keys"], np.int64),
+                         "log_sum": np.bincount(text, weights=np.log10(each + 1), minlength=len(ids)),
+                         "known": np.bincount(text, weights=each > 0, minlength=len(ids)).astype(np.int64)})
 
-    return stretches.groupBy("bucket").applyInArrow(
-        count, "id long, log_sum double, known long, bucket int, part binary, tokens long, types long, entries long")
+    rows = counted.filter("stretch is not null").select("stretch", "bucket", "ids", "keys", "texts", "repeats", "counts")
+    return rows.groupBy("stretch").applyInArrow(add_up, "id long, key long, log_sum double, known long")
 
 
 def text_log10(block: Block, model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
@@ -227,12 +274,14 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     """
     spark = documents.sparkSession
     ship_package(spark)
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    # Repeated ids may have texts of their own, so rows are told apart by id and text.
+    rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_col).alias("key"),
+                            F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     counted = materialize(_count(_stretches(rows, buckets), buckets), "ngram-counts")
     pieces, totals = [bytes(8)] * buckets, np.zeros(3, np.int64)
-    for r in counted.filter("bucket is not null").select("bucket", "part", "tokens", "types", "entries").toLocalIterator():
+    for r in counted.filter("part is not null").select("bucket", "part", "tokens", "types", "entries").toLocalIterator():
         pieces[r.bucket] = bytes(r.part)  # MAX_FILTER_BYTES in all
         totals += (r.tokens, r.types, r.entries)
     edges = np.r_[0, np.cumsum([len(p) * 8 for p in pieces])]
@@ -243,14 +292,15 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = NgramModel(np.frombuffer(shared.value, np.uint8), edges, tokens, types, entries)
         for batch in batches:
-            for a, b, block in blocks(batch.column(1), SCORED_BYTES):
+            for a, b, block in blocks(batch.column(2), SCORED_BYTES):
                 n, value = text_log10(block, own)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(n), pa.array(value)], names=["id", "n_tokens", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(n), pa.array(value)],
+                                                 names=["id", "key", "n_tokens", "score"])
 
-    scored = rows.select("id", "text").mapInArrow(score, "id long, n_tokens long, score double")
-    sums = counted.filter("bucket is null").groupBy("id").agg(F.sum("log_sum").alias("_sum"), F.sum("known").alias("n_known"))
-    return scored.join(sums, "id").select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+    scored = rows.select("id", "key", "text").mapInArrow(score, "id long, key long, n_tokens long, score double")
+    sums = _word_sums(counted).groupBy("id", "key").agg(F.max("log_sum").alias("_sum"), F.max("known").alias("n_known"))
+    return scored.join(sums, ["id", "key"]).select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("_sum") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"), "score")
 
 

@@ -170,7 +170,8 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score_texts(docs, toxicity.fit(docs, labels.limit(0))).filter("score > 0").count() == 0
 
 
-def test_ngram_scores_count_exactly_and_beat_word_counts(spark):
+def test_ngram_scores_count_exactly_and_beat_word_counts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "BUCKET_BYTES", 500)  # many buckets
     texts = _mixed() * 2
     rows = {r.doc_id: r for r in ngram_scores.score_texts(_documents(spark, texts), F.col("doc_id") % 5 != 0).collect()}
     tokens = [(t or "").encode().lower().split() + [b" end"] for t in texts]
@@ -184,6 +185,15 @@ def test_ngram_scores_count_exactly_and_beat_word_counts(spark):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_ngram_scores_of_repeated_rows_and_ids(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "a c c"), (None, "b"), (2, None)]
+    got = ngram_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    counts, total, types = Counter("a b a b a c c b".split() + ["end"] * 5), 13, 4
+    base = lambda text: sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in [*(text or "").split(), "end"])
+    assert sorted((r.doc_id or 0, r.n_tokens, round(r.base_score, 9)) for r in got) == sorted(
+        (i or 0, len((t or "").split()) + 1, round(base(t), 9)) for i, t in rows)
+
+
 def test_filter_returns_rounded_counts():
     rng = np.random.default_rng(1)
     hashes, counts = rng.integers(0, 1 << 63, 20_000).astype(np.uint64), rng.integers(1, 5000, 20_000)
