@@ -104,8 +104,19 @@ def label_clicks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip",
     """
     if reuse:
         clicks = materialize(clicks, "clicks")
-    labels = second_labels(per_second(clicks, key), rule, key).select(key, "event_time", "is_bot")
-    return clicks.join(labels, [key, "event_time"], "inner")
+    return _with_labels(clicks, per_second(clicks, key), rule, key)
+
+
+def _with_labels(rows: DataFrame, seconds: DataFrame, rule: Rule, key: str) -> DataFrame:
+    """``rows`` with ``is_bot``; only the few bot seconds are joined."""
+    bots = second_labels(seconds, rule, key).where("is_bot").select(key, "event_time", "is_bot")
+    return rows.join(bots, [key, "event_time"], "left").withColumn("is_bot", F.coalesce("is_bot", F.lit(False)))
+
+
+def label_counts(clicks: DataFrame, *groups: str, rule: Rule = DEFAULT_RULE, key: str = "ip") -> DataFrame:
+    """Clicks per address, second and ``groups``, with ``is_bot``: what reports on groups need instead of single clicks."""
+    counts = materialize(clicks.groupBy(key, "event_time", *groups).agg(F.count(F.lit(1)).alias("clicks")), "click-counts")
+    return _with_labels(counts, counts.groupBy(key, "event_time").agg(F.sum("clicks").alias("clicks")), rule, key)
 
 
 def detect_rate(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:

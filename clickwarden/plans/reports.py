@@ -7,7 +7,7 @@ addresses collapse to one row per group on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwarden.functions.addresses import network_of, probe_ip
@@ -24,8 +24,13 @@ def _accepted(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     return ingest.accepted_clicks(tables.wire_lines(spark, folder), *keep)
 
 
-def _labelled(spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    return rate.label_clicks(_accepted(spark, folder), rule)
+def _labelled_seconds(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Clicks per address and second with ``is_bot``; no click is read twice."""
+    return rate.second_labels(rate.per_second(clicks), rule)
+
+
+def _bot_clicks() -> Column:
+    return F.coalesce(F.sum(F.when(F.col("is_bot"), F.col("clicks"))), F.lit(0)).cast("bigint")
 
 
 def _in_horizon(clicks: DataFrame, as_of: int, horizon: int) -> DataFrame:
@@ -73,13 +78,18 @@ def url_transitions(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF,
 
 def traffic_report_10min(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF,
                          horizon: int = REPORT_HORIZON) -> DataFrame:
-    """Per address over the last ten minutes: clicks, rate, pages, page changes and ban status now."""
-    clicks = materialize(_accepted(spark, folder), "clicks")
+    """Per address over the last ten minutes: clicks, rate, pages, page changes and ban status now.
+
+    An address is banned now exactly when it has a trigger within the last E seconds, so older clicks aren't needed.
+    """
+    rule = DEFAULT_RULE
+    clicks = materialize(_in_horizon(_accepted(spark, folder), as_of, max(horizon, rule.expire + rule.window)), "recent-clicks")
     recent = _in_horizon(clicks, as_of, horizon)
     changes = (consecutive_pairs(recent)
                .groupBy("ip").agg(F.count_if(~F.col("from_url").eqNullSafe(F.col("to_url"))).alias("transitions")))
     per_ip = recent.groupBy("ip").agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("url").alias("pages"))
-    banned = rate.active_bots(rate.ban_intervals(clicks, DEFAULT_RULE), as_of).select("ip", F.lit(True).alias("_b"))
+    triggers = rate.trigger_seconds(clicks, rule).where(F.col("event_time") >= F.lit(as_of - rule.expire))
+    banned = triggers.select("ip", F.lit(True).alias("_b")).distinct()
     return (per_ip.join(changes, "ip", "left").join(banned, "ip", "left")
                   .select("ip", "clicks", (F.col("clicks") / F.lit(horizon / 60.0)).alias("per_minute"), "pages",
                           F.coalesce("transitions", F.lit(0)).cast("bigint").alias("transitions"),
@@ -90,19 +100,19 @@ def traffic_report_10min(spark: SparkSession, folder: str, as_of: int = REPORT_A
 
 def billable_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Per banner page and UTC day: clicks, bot clicks and the clicks an advertiser pays for."""
-    lab = _labelled(spark, folder)
+    lab = rate.label_counts(_accepted(spark, folder), "url", "event_date")
     return (lab.groupBy("url", "event_date")
-               .agg(F.count(F.lit(1)).alias("clicks"), F.count_if("is_bot").alias("bot_clicks"))
+               .agg(F.sum("clicks").alias("clicks"), _bot_clicks().alias("bot_clicks"))
                .withColumn("billable_clicks", F.col("clicks") - F.col("bot_clicks")))
 
 
-def _per_group_and_ip(lab: DataFrame, group: str) -> DataFrame:
-    return lab.groupBy(group, "ip").agg(F.count(F.lit(1)).alias("_c"), F.count_if("is_bot").alias("_b"))
+def _per_group_and_ip(lab: DataFrame, *groups: str) -> DataFrame:
+    return lab.groupBy(*groups, "ip").agg(F.sum("clicks").alias("_c"), _bot_clicks().alias("_b"))
 
 
 def site_bot_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Per advertised host: clicks, bot clicks, bot addresses and the bot share."""
-    lab = _labelled(spark, folder).withColumn("host", url_host(F.col("url")))
+    lab = rate.label_counts(_accepted(spark, folder).withColumn("host", url_host(F.col("url"))), "host")
     per = _per_group_and_ip(lab, "host")
     return (per.groupBy("host").agg(F.sum("_c").alias("clicks"), F.sum("_b").alias("bot_clicks"),
                                     F.count_if(F.col("_b") > 0).alias("bot_ips"))
@@ -112,7 +122,7 @@ def site_bot_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_bot_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per event-time hour: clicks, bot clicks, active addresses and active bots."""
-    lab = _labelled(spark, folder).withColumn("hour_start", floor_to(F.col("event_time"), 3600))
+    lab = _labelled_seconds(_accepted(spark, folder)).withColumn("hour_start", floor_to(F.col("event_time"), 3600))
     per = _per_group_and_ip(lab, "hour_start")
     return per.groupBy("hour_start").agg(
         F.sum("_c").cast("bigint").alias("clicks"), F.sum("_b").cast("bigint").alias("bot_clicks"),
@@ -121,13 +131,13 @@ def hourly_bot_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ip_totals(lab: DataFrame) -> DataFrame:
     bot_t = F.when(F.col("is_bot"), F.col("event_time"))
-    return lab.groupBy("ip").agg(F.count(F.lit(1)).alias("clicks"), F.count_if("is_bot").alias("bot_clicks"),
+    return lab.groupBy("ip").agg(F.sum("clicks").alias("clicks"), _bot_clicks().alias("bot_clicks"),
                                  F.min(bot_t).alias("first_bot_time"), F.max(bot_t).alias("last_bot_time"))
 
 
 def top_bot_ips(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k addresses with the most bot-labelled clicks (ties by address)."""
-    per = _ip_totals(_labelled(spark, folder)).where(F.col("bot_clicks") > 0)
+    per = _ip_totals(_labelled_seconds(_accepted(spark, folder))).where(F.col("bot_clicks") > 0)
     top = per.orderBy(F.col("bot_clicks").desc(), F.col("ip").asc()).limit(k)
     order = Window.orderBy(F.col("bot_clicks").desc(), F.col("ip").asc())
     return top.select(F.row_number().over(order).alias("rank"), "ip", "bot_clicks", "clicks")
@@ -135,7 +145,7 @@ def top_bot_ips(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def bot_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Bot addresses grouped by IPv4 /24 and IPv6 /64 network, to expose bot farms."""
-    per = _ip_totals(_labelled(spark, folder)).withColumn("network", network_of(F.col("ip")))
+    per = _ip_totals(_labelled_seconds(_accepted(spark, folder))).withColumn("network", network_of(F.col("ip")))
     return (per.groupBy("network")
                .agg(F.count_if(F.col("bot_clicks") > 0).alias("bot_ips"),
                     F.sum("bot_clicks").cast("bigint").alias("bot_clicks"),
@@ -147,8 +157,7 @@ def bot_networks(spark: SparkSession, folder: str) -> DataFrame:
 def partner_bot_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per partner feed and UTC day: accepted clicks, bot clicks, bot addresses and the bot share."""
     clicks = _accepted(spark, folder, "file_path").withColumn("feed", feed_of(F.col("file_path"))).drop("file_path")
-    lab = rate.label_clicks(clicks, DEFAULT_RULE)
-    per = lab.groupBy("feed", "event_date", "ip").agg(F.count(F.lit(1)).alias("_c"), F.count_if("is_bot").alias("_b"))
+    per = _per_group_and_ip(rate.label_counts(clicks, "feed", "event_date"), "feed", "event_date")
     return (per.groupBy("feed", "event_date")
                .agg(F.sum("_c").cast("bigint").alias("clicks"), F.sum("_b").cast("bigint").alias("bot_clicks"),
                     F.count_if(F.col("_b") > 0).alias("bot_ips"))
@@ -203,16 +212,15 @@ def rule_profile_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The rate rule under every stored rule profile: how much traffic each would flag.
 
     The settings table is a handful of profiles; each becomes one labelling
-    branch over the same accepted clicks, unioned into one plan.
+    branch over the same clicks per address and second, unioned into one plan.
     """
-    clicks = materialize(_accepted(spark, folder), "clicks")
+    seconds = materialize(rate.per_second(_accepted(spark, folder)), "click-seconds")
     profiles = rule_profiles(tables.rule_settings(spark, folder)).collect()
     parts = []
     for p in profiles:
         rule = Rule(count=int(p["count"]), window=int(p["window_s"]), slide=int(p["slide_s"]),
                     expire=int(p["expire_s"]), cache_ttl=int(p["cache_ttl_s"]))
-        lab = rate.label_clicks(clicks, rule, reuse=False)
-        per = lab.groupBy("ip").agg(F.count(F.lit(1)).alias("_c"), F.count_if("is_bot").alias("_b"))
+        per = _per_group_and_ip(rate.second_labels(seconds, rule))
         parts.append(per.groupBy().agg(F.sum("_c").alias("clicks"), F.sum("_b").alias("bot_clicks"),
                                        F.count_if(F.col("_b") > 0).alias("bot_ips"))
                         .select(F.lit(p["profile"]).alias("profile"), "*"))
@@ -270,19 +278,26 @@ def heavy_hitter_ips(spark: SparkSession, folder: str, share: float = 0.01, widt
 # --------------------------------------------------------------------------- feed and payload audits
 
 def feed_lateness(spark: SparkSession, folder: str, late_after: int = 60) -> DataFrame:
-    """Per partner: how late its clicks land (counts, nearest-rank p50 and p99, maximum)."""
+    """Per partner: how late its clicks land (counts, nearest-rank p50 and p99, maximum).
+
+    Lines are counted by delay first; a running sum over the delays then finds the ranks.
+    """
     lines = tables.wire_lines(spark, folder)
     routed = ingest.classify_lines(lines).withColumn("feed", feed_of(F.col("file_path")))
     acc = F.col("route") == ingest.ACCEPTED
     delay = F.when(acc, F.floor(F.unix_micros("landed_at") / F.lit(1_000_000)) - F.col("event_time"))
-    d = routed.select("feed", acc.alias("_acc"), delay.alias("delay"))
+    d = routed.select("feed", delay.alias("delay")).groupBy("feed", "delay").agg(F.count(F.lit(1)).alias("_n"))
+    clicks = F.when(F.col("delay").isNotNull(), F.col("_n")).otherwise(0)
+    up_to = Window.partitionBy("feed").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_upto", F.sum(clicks).over(up_to))
+    totals = d.groupBy("feed").agg(F.max("_upto").alias("_clicks")).withColumnRenamed("feed", "_feed")
+    d = d.join(totals, F.col("feed").eqNullSafe(F.col("_feed")))
+    where = lambda test: F.coalesce(F.sum(F.when(test, F.col("_n"))), F.lit(0)).cast("bigint")
+    ranked = lambda percent: F.min(F.when(F.col("_upto") * 100 >= F.col("_clicks") * percent, F.col("delay"))).cast("bigint")
     return d.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if("_acc").alias("clicks"),
-        F.count_if(F.col("delay") > late_after).alias("late_clicks"),
-        F.count_if(F.col("delay") < 0).alias("future_clicks"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("p50_delay"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("p99_delay"),
-        F.max("delay").cast("bigint").alias("max_delay"))
+        F.sum("_n").cast("bigint").alias("lines"), where(F.col("delay").isNotNull()).alias("clicks"),
+        where(F.col("delay") > late_after).alias("late_clicks"), where(F.col("delay") < 0).alias("future_clicks"),
+        ranked(50).alias("p50_delay"), ranked(99).alias("p99_delay"), F.max("delay").cast("bigint").alias("max_delay"))
 
 
 def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,8 +93,10 @@ def test_approx_peak_quantiles_rank_bounds(spark):
     n = len(values)
     for r in rp.approx_peak_quantiles(spark, folder).collect():
         assert r.value in values
-        rank = sum(1 for v in values if v <= r.value)
-        assert abs(rank - r.q * n) <= 0.01 * n + 1e-9 or values.count(r.value) > 1, (r.q, r.value, rank)
+        # The ranks that the value holds must reach the wanted one, but for the stated error.
+        first, last = bisect_left(values, r.value) + 1, bisect_right(values, r.value)
+        error = n / 10_000 + 1
+        assert first - error <= r.q * n <= last + error, (r.q, r.value, first, last)
 
 
 def test_heavy_hitters_bounds(spark):
