@@ -1,6 +1,7 @@
 """Run the live pipelines from the command line.
 
     python -m clickwarden ingest   --landing DIR --out DIR --checkpoint DIR
+    python -m clickwarden ingest   --brokers HOST:PORT --topic T --out DIR --checkpoint DIR
     python -m clickwarden rate     --landing DIR --out DIR --checkpoint DIR [--count 20 --window 10 --expire 600]
     python -m clickwarden registry --landing DIR --out DIR
     python -m clickwarden alerts   --landing DIR --out DIR
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--expire", type=int, default=600)
     ap.add_argument("--lateness", type=int, default=600)
     ap.add_argument("--history", type=int, default=None, help="bound on per-address ban history, seconds")
+    ap.add_argument("--max-files", type=int, default=100, help="landed files in one micro-batch")
+    ap.add_argument("--max-records", type=int, default=5_000_000, help="broker records in one micro-batch")
     ap.add_argument("--replay", action="store_true")
     ap.add_argument("--master")
     args = ap.parse_args(argv)
@@ -42,19 +45,21 @@ def main(argv: list[str] | None = None) -> None:
     rule = Rule(count=args.count, window=args.window, slide=args.slide, expire=args.expire)
     live = not args.replay
     ckpt = args.checkpoint or f"{args.out.rstrip('/')}/_checkpoint"
-    if args.command == "ingest":
-        q = ingest.start_file_ingest(spark, args.landing, args.out, ckpt, live)
+    records = kafka_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_records) if args.brokers else None
+    if args.command == "ingest" and records is not None:
+        q = ingest.start_broker_ingest(records, args.out, ckpt, live)
+    elif args.command == "ingest":
+        q = ingest.start_file_ingest(spark, args.landing, args.out, ckpt, live, files_per_batch=args.max_files)
     elif args.command == "rate":
-        q = detectors.start_rate_detection(spark, args.landing, args.out, ckpt, rule, args.lateness, live)
+        q = detectors.start_rate_detection(spark, args.landing, args.out, ckpt, rule, args.lateness, live, args.max_files)
     elif args.command == "registry":
         q = detectors.start_bot_registry(spark, args.landing, args.out, rule, live, history_s=args.history)
     elif args.command == "alerts":
         q = detectors.start_ban_alerts(spark, args.landing, args.out, rule, live, history_s=args.history)
     elif args.command == "streak":
-        q = detectors.start_streak_detection(kafka_stream(spark, args.brokers, args.topic), args.out, ckpt, rule,
-                                             live=live)
+        q = detectors.start_streak_detection(records, args.out, ckpt, rule, live=live)
     else:
-        q = detectors.start_bucket_detection(kafka_stream(spark, args.brokers, args.topic), args.out, rule, live=live)
+        q = detectors.start_bucket_detection(records, args.out, rule, live=live)
     q.awaitTermination()
 
 
