@@ -197,10 +197,24 @@ def test_ngram_scores_of_repeated_rows_and_ids(spark):
 def test_filter_returns_rounded_counts():
     rng = np.random.default_rng(1)
     hashes, counts = rng.integers(0, 1 << 63, 20_000).astype(np.uint64), rng.integers(1, 5000, 20_000)
-    part = ngram_scores.filter_part(hashes, counts, 10**7)
-    model = ngram_scores.NgramModel(part, np.array([0, len(part) * 8]), 1, 1, len(hashes))
-    assert np.mean(np.abs(model.counts(hashes) / counts - 1) < 0.3) > 0.9
-    assert np.mean(model.counts(rng.integers(0, 1 << 63, 20_000).astype(np.uint64)) > 0) < 0.08
+    part = ngram_scores.filter_part(hashes, counts)
+    found = lambda own: ngram_scores.MEANING[ngram_scores.filter_levels(part, own)]
+    assert np.mean(np.abs(found(hashes) / counts - 1) < 0.3) > 0.9
+    assert np.mean(found(rng.integers(0, 1 << 63, 20_000).astype(np.uint64)) > 0) < 0.08
+
+
+def test_no_worker_needs_room_for_the_whole_ngram_filter(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the filter grows with the corpus and must stay in its parts")
+
+    monkeypatch.setattr(ngram_scores, "BUCKET_BYTES", 500)  # many parts
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    texts = _mixed()
+    assert len(ngram_scores.score_texts(_documents(spark, texts), F.lit(True)).collect()) == len(texts)
+    rng = np.random.default_rng(2)
+    for entries in (1_000, 1_000_000):
+        part = ngram_scores.filter_part(rng.integers(0, 1 << 63, entries).astype(np.uint64), np.ones(entries, np.int64))
+        assert len(part) * 8 == entries * ngram_scores.BITS_PER_ENTRY
 
 
 def test_shards_are_level_and_mirror_the_sources(spark):
