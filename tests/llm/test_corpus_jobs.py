@@ -170,6 +170,18 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score_texts(docs, toxicity.fit(docs, labels.limit(0))).filter("score > 0").count() == 0
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    rng = random.Random(19)
+    kinds = [("en", i % 2 == 0) for i in range(3200)] + [("de", i % 4 == 0) for i in range(96)]
+    words = {"en": " grumblefoot snarlwit", "de": " knurrzahn motzkopf"}  # made up for the test
+    texts = [_text(rng, lang, 20) + (words[lang] if t else "") for lang, t in kinds]
+    docs = _documents(spark, texts, lang=[lang for lang, _ in kinds])
+    labels = spark.createDataFrame([(i, int(t)) for i, (_, t) in enumerate(kinds)], "doc_id long, toxic int")
+    rare = docs.filter("lang = 'de'")
+    scores = {r.doc_id: r.score for r in toxicity.score_texts(rare, toxicity.fit(docs, labels)).collect()}
+    assert all((score >= toxicity.TOXIC_FROM) == kinds[i][1] for i, score in scores.items())
+
+
 def test_ngram_scores_count_exactly_and_beat_word_counts(spark, monkeypatch):
     monkeypatch.setattr(ngram_scores, "BUCKET_BYTES", 500)  # many buckets
     texts = _mixed() * 2
