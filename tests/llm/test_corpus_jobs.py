@@ -182,6 +182,17 @@ def test_toxic_words_of_a_rare_language_are_learned(spark):
     assert all((score >= toxicity.TOXIC_FROM) == kinds[i][1] for i, score in scores.items())
 
 
+def test_a_toxic_passage_counts_the_same_in_a_long_text(spark):
+    rng = random.Random(23)
+    toxic = [i % 3 == 0 for i in range(600)]
+    passage = " grumblefoot snarlwit "  # words made up for the test
+    docs = _documents(spark, [_text(rng) + (passage if t else "") for t in toxic], lang=["en"] * 600)
+    model = toxicity.fit(docs, spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int"))
+    long = [_text(rng, words=a) + passage + _text(rng, words=3000 - a) for a in (1, 70, 1234, 2999)] + [_text(rng, words=3000)]
+    scores = {r.doc_id: r.score for r in toxicity.score_texts(_documents(spark, long), model).collect()}
+    assert [scores[i] >= toxicity.TOXIC_FROM for i in range(5)] == [True] * 4 + [False]
+
+
 def test_ngram_scores_count_exactly_and_beat_word_counts(spark, monkeypatch):
     monkeypatch.setattr(ngram_scores, "BUCKET_BYTES", 500)  # many buckets
     texts = _mixed() * 2
