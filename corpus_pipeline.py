@@ -24,8 +24,14 @@ LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a main language; those without letters and jumbles of languages go."""
-    labelled = language.label_texts(docs, language.fit(docs))
+    """Documents with a main language; those without letters and jumbles of languages go.
+
+    Languages are learned from ``lang``; if no text has one, every document with a letter stays.
+    """
+    model = language.fit(docs)
+    if not model.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label_texts(docs, model)
     return docs.join(labelled.filter(F.col("score") >= LEAST_LANGUAGE_SHARE).select("doc_id"), "doc_id", "left_semi")
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickwarden.llm import (byte_bpe, chat_format, components, language, near_duplicates, ngram_scores, packing, quality_rules, sharding,
                              toxicity, vector_search)
 
@@ -284,3 +285,8 @@ def test_chats_read_back_and_layouts_agree(spark):
     parsed = spark.createDataFrame([(r,) for r in records], "json string").select(F.parse_json("json").alias("record"))
     turns = [r.turns and [(t.role, t.text) for t in r.turns] for r in chat_format.canonical_turns(parsed).select("turns").collect()]
     assert turns == [[("user", "q"), ("assistant", "a")]] * 4 + [None]
+
+
+def test_a_corpus_without_languages_keeps_its_texts(spark):
+    docs = _documents(spark, ["the river", "日本", "12 !", "", None], lang=[None] * 5)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1]
