@@ -112,12 +112,13 @@ def choose_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALSE_R
         "stratum", *(F.col(s).alias(f"{s}_cutoff") for s in SIGNALS))
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame, stratum_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
-    """Every document's measures, signals and whether it is ``kept``.
+def judge_documents(documents: DataFrame, labels: DataFrame, stratum_col: str = "lang", id_col: str = "doc_id",
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every document's measures, signals and whether it is ``kept``, with its columns in ``carry``.
 
     ``labels`` holds ``id_col`` and ``quality`` (1 good, 0 bad).
     """
-    rows = documents.select(F.col(id_col), "text", F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))
+    rows = documents.select(F.col(id_col), *carry, "text", F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))
     judged = materialize(with_signals(text_measures(rows)), "quality-signals")
     good = labels.filter("quality is not null").groupBy(id_col).agg((F.min("quality") == 1).alias("good"))
     cutoffs = choose_cutoffs(judged.filter(~F.col("base_failed")).join(good, id_col))

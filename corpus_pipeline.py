@@ -23,6 +23,15 @@ from clickwarden.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.4
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, as ids may be missing or repeated; written, so that it stays the same."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a main language; those without letters and jumbles of languages go.
 
@@ -31,20 +40,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit(docs)
     if not model.names:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    labelled = language.label_texts(docs, model)
-    return docs.join(labelled.filter(F.col("score") >= LEAST_LANGUAGE_SHARE).select("doc_id"), "doc_id", "left_semi")
+    rows = _with_row_keys(docs)
+    return _only(rows, language.label_texts(rows, model, id_col="_row").filter(F.col("score") >= LEAST_LANGUAGE_SHARE))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep; ``labels`` in ``folder`` calibrates the rules."""
-    judged = quality_rules.judge_documents(docs, read_table(spark, folder, "labels"))
-    return docs.join(judged.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = _with_row_keys(docs)
+    return _only(rows, quality_rules.judge_documents(rows, read_table(spark, folder, "labels"), carry=("_row",)).filter("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicates.duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id or several share it."""
+    rows = _with_row_keys(docs)
+    groups = near_duplicates.duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return _only(rows, first.select("first._row"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

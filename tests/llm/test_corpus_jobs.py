@@ -290,3 +290,17 @@ def test_chats_read_back_and_layouts_agree(spark):
 def test_a_corpus_without_languages_keeps_its_texts(spark):
     docs = _documents(spark, ["the river", "日本", "12 !", "", None], lang=[None] * 5)
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1]
+
+
+def test_stages_keep_rows_without_ids_and_one_of_each_copy(spark, tmp_path):
+    rng = random.Random(29)
+    texts = [_text(rng, words=300) for _ in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[2]), (9, texts[3]), (9, "12 !")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_good_quality):
+        docs = stage(spark, docs, str(tmp_path))
+        assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(rows[:-1])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert left.columns == ["doc_id", "text", "lang"]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([rows[0], rows[1], rows[2], rows[5]])
