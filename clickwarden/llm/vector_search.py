@@ -11,7 +11,7 @@ Every vector is indexed and every query meets every block, so the work is querie
 times rows at a few bytes a pivot; tasks hold one block and one group of queries.
 
 Defined results: vectors that are null, zero or hold null or non-finite numbers take
-no part; equal scores go by the smaller id; with few candidates all are returned.
+no part, nor do those of another length than most; equal scores go by the smaller id; with few candidates all are returned.
 """
 
 from __future__ import annotations
@@ -93,10 +93,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     spark = vectors.sparkSession
     ship_package(spark)
     rows, asked = usable_vectors(vectors, id_col, vector_col), usable_vectors(queries, id_col, vector_col)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-    width = len(sample[0].vector) if sample else 1
-    pivots = np.array([r.vector for r in sample if len(r.vector) == width]).reshape(-1, width)
+    common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = common.width if common else 1
     rows, asked = rows.filter(F.size("vector") == width), asked.filter(F.size("vector") == width)
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    pivots = np.array([r.vector for r in sample]).reshape(-1, width)
     groups = max(1, -(-asked.count() // QUERY_GROUP))
     index = materialize(_post(rows, pivots, BLOCK_ROWS, max(1, -(-rows.count() // BLOCK_ROWS))), "vector-index")
     posted = _post(asked, pivots, QUERY_GROUP, groups).select(*(F.col(c).alias(f"query_{c}") for c in ("ids", "places", "vectors")))

@@ -304,3 +304,10 @@ def test_stages_keep_rows_without_ids_and_one_of_each_copy(spark, tmp_path):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
     assert left.columns == ["doc_id", "text", "lang"]
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([rows[0], rows[1], rows[2], rows[5]])
+
+
+def test_vectors_of_an_odd_length_do_not_displace_the_others(spark):
+    ids = spark.range(50).orderBy(F.xxhash64("id")).collect()
+    rows = [(r.id, [1.0, float(r.id)] if i else [1.0]) for i, r in enumerate(ids)]  # the first by hash is the odd one
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert vector_search.nearest_vectors(vectors, vectors, neighbours=3).select("query_id").distinct().count() == 49
