@@ -18,8 +18,12 @@ WIRE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in WIRE_FIELD
 # An event time is an optional sign and decimal digits, nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
-# Numbers whose text a parser would change: with a point or exponent, negative zero, or very long.
-_ODD_NUMBER = r"-?(?:[0-9]+[.eE][0-9.eE+-]*|0+|[0-9]{19,})"
+# What the parser makes of numbers that can be written in several ways: 1.50, 2e3 and -0 come out as 1.5, 2000.0 and 0.
+# Of 7.0 only 7 is left, so a whole number has to be looked up if the line holds such text.
+_REWRITTEN_NUMBER = r"^-?(?:0|Infinity|[0-9]+\.[0-9]+(?:E-?[0-9]+)?|[0-9]+E-?[0-9]+)$"
+
+# A number outside strings, with all that lies between it and the number before.
+_NEXT_NUMBER = r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_wire(value: Column) -> tuple[Column, Column]:
@@ -42,15 +46,19 @@ def parse_wire(value: Column) -> tuple[Column, Column]:
     return ok, as_array
 
 
-def wire_field(parsed: Column, name: str, value: Column) -> Column:
-    """A member of a parsed line as text: strings unescaped, numbers as written, JSON null as null.
+def wire_field(parsed: Column, name: str) -> Column:
+    """A member of a parsed line as text: strings unescaped, numbers by their worth, JSON null as null."""
+    return F.try_variant_get(parsed, f"$[0].{name}", "string")
+
+
+def as_written(text: Column, name: str, value: Column) -> Column:
+    """``text``, the member ``name`` of the line ``value``, with a number as the line writes it.
 
-    The parser keeps a number's worth, not its text, so the few numbers that can be
-    written in several ways are read from the line itself.
+    Where the parser can have changed a number's text, the line is parsed again with every number in quotes.
     """
-    written = F.regexp_extract(value, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*({_ODD_NUMBER})[ \t\r\n]*[,}}]', 1)
-    text = F.try_variant_get(parsed, f"$[0].{name}", "string")
-    return F.when(value.rlike(rf":[ \t\r\n]*{_ODD_NUMBER}[ \t\r\n]*[,}}]") & (written != ""), written).otherwise(text)
+    cut = text.rlike(r"^-?[0-9]+$") & value.contains(".0") & value.rlike(r"[0-9]\.0+[ \t\r\n]*[,}]")
+    quoted = F.try_parse_json(F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"'))
+    return F.when(text.rlike(_REWRITTEN_NUMBER) | cut, F.try_variant_get(quoted, f"$.{name}", "string")).otherwise(text)
 
 
 def is_single_object(value: Column) -> Column:
@@ -68,9 +76,14 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     return F.when(seconds.between(-(2**63 // 10**6) + 1, 2**63 // 10**6 - 1), F.timestamp_seconds(seconds))
 
 
+def _div(seconds: Column, width: int) -> Column:
+    """Whole-number quotient, rounded down; exact for every 64-bit time."""
+    return F.call_function("div", seconds, F.lit(width).cast("bigint")) - F.when(seconds % F.lit(width) < 0, 1).otherwise(0)
+
+
 def epoch_date(seconds: Column) -> Column:
     """The UTC calendar date of an epoch second; null beyond the range of dates."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
+    return F.date_from_unix_date(_div(seconds, 86400).try_cast("int"))
 
 
 def timestamp_to_epoch(ts: Column) -> Column:
@@ -78,7 +91,21 @@ def timestamp_to_epoch(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
-def floor_to(seconds: Column, width: int | Column) -> Column:
-    """Start of the epoch-aligned bucket of ``width`` seconds holding ``seconds``."""
-    w = width if isinstance(width, Column) else F.lit(width)
-    return (F.floor(seconds / w) * w).cast("bigint")
+def later(seconds: Column, by: int | Column) -> Column:
+    """``seconds + by``, or the largest 64-bit number if the sum is beyond it."""
+    step = by if isinstance(by, Column) else F.lit(by)
+    return F.coalesce(F.try_add(seconds, step), F.when(seconds.isNotNull(), F.lit(2**63 - 1)))
+
+
+def floor_to(seconds: Column, width: int) -> Column:
+    """Start of the epoch-aligned bucket of ``width`` seconds holding ``seconds``.
+
+    The first bucket of all begins before the smallest 64-bit number, which stands for its start.
+    """
+    start = F.try_subtract(seconds, F.pmod(seconds, F.lit(width)))
+    return F.coalesce(start, F.when(seconds.isNotNull(), F.lit(-2**63))).cast("bigint")
+
+
+def bucket_end(start: Column, width: int) -> Column:
+    """End of the bucket whose start ``floor_to`` gave."""
+    return later(start, F.lit(width) - F.pmod(start, F.lit(width)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.functions.addresses import IPV4_BODY, IPV6_BODY, canonical_ip, ip_valid
-from clickwarden.functions.events import WIRE_FIELDS, epoch_date, epoch_to_timestamp, parse_wire, strict_epoch, \
+from clickwarden.functions.events import WIRE_FIELDS, as_written, epoch_date, epoch_to_timestamp, parse_wire, strict_epoch, \
     wire_field
 
 ACCEPTED = "accepted"
@@ -41,10 +41,10 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     # parse is evaluated once.  The results then pass a one-row generator: a
     # later filter on them cannot be pushed below it, so the parse is never
     # inlined into (and repeated by) a filter.
-    read = lines.select("*", ok.alias("_ok"), *[F.when(ok, wire_field(parsed, f, F.col(value))).alias(f"_{f}") for f in WIRE_FIELDS])
+    read = lines.select("*", ok.alias("_ok"), *[F.when(ok, wire_field(parsed, f)).alias(f"_{f}") for f in WIRE_FIELDS])
     carried = F.struct(*[F.col(f"_{f}").alias(f) for f in WIRE_FIELDS], (~F.col("_ok")).alias("malformed"))
     staged = read.select(*[F.col(c) for c in lines.columns], F.inline(F.array(carried)))
-    return staged
+    return staged.withColumns({f: as_written(F.col(f), f, F.col(value)) for f in WIRE_FIELDS})
 
 
 def classify_lines(lines: DataFrame, value: str = "value", url_required: bool = True,

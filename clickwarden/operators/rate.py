@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwarden.functions.events import floor_to, later
 from clickwarden.rules import DEFAULT_RULE, Rule
 from clickwarden.session import materialize
 
@@ -143,7 +144,7 @@ def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", s
     slab of one address.
     """
     trig = materialize(triggers.select(key, "event_time", "triggers"), "trigger-seconds")
-    t = trig.withColumn("_slab", F.floor(F.col("event_time") / F.lit(slab)))
+    t = trig.withColumn("_slab", floor_to(F.col("event_time"), slab))
     in_slab = Window.partitionBy(key, "_slab").orderBy("event_time")
     before = Window.partitionBy(key).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
     last_before = (t.groupBy(key, "_slab").agg(F.max("event_time").alias("_smax"))
@@ -159,7 +160,7 @@ def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", s
                    .withColumn("_interval", F.coalesce(local_start, F.col("_prev_start"))))
     return (named.groupBy(key, "_interval")
                  .agg(F.min("event_time").alias("banned_from"),
-                      F.coalesce(F.try_add(F.max("event_time"), F.lit(expire)), F.lit(2**63 - 1)).alias("banned_until"),
+                      later(F.max("event_time"), expire).alias("banned_until"),
                       F.sum("triggers").cast("bigint").alias("triggers"))
                  .drop("_interval"))
 

@@ -22,15 +22,21 @@ Spark evaluates in a single sort per address partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwarden.functions.events import later
 from clickwarden.rules import DEFAULT_RULE, Rule
 from clickwarden.session import checkpoint_root, materialize
 
 ARRIVAL = ("broker_time", "partition", "offset")
 
 
+def _apart(a: Column, b: Column, width: int) -> Column:
+    """Whether two times are more than ``width`` seconds apart, however far that is."""
+    return ~F.coalesce(F.try_subtract(a, b).between(-width, width), F.lit(False))
+
+
 def fold_streaks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
                  initial: DataFrame | None = None) -> DataFrame:
     """Per click, the state after it: adds ``last_time``, ``count`` and ``detected``.
@@ -50,7 +56,7 @@ def fold_streaks(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str,
     step = (data.withColumn("_prev", prev)
                 .withColumn("_hi", F.greatest(F.col("event_time"), F.col("_prev")))
                 .withColumn("_idx", F.row_number().over(by_ip))
-                .withColumn("_brk", F.abs(F.col("event_time") - F.col("_prev")) > F.lit(w)))
+                .withColumn("_brk", _apart(F.col("event_time"), F.col("_prev"), w)))
     step = step.withColumn("_run_start", F.max(F.when(F.col("_brk"), F.col("_idx"))).over(upto_here))
     k = F.when(F.col("_run_start").isNotNull(), F.col("_idx") - F.col("_run_start") + 1).otherwise(k0 + F.col("_idx"))
     step = step.withColumn("_k", k).withColumn("_det", (F.col("_k") > 1) & (((F.col("_k") - 1) % F.lit(n)) == 0))
@@ -93,7 +99,7 @@ def fold_streaks_chunked(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tu
     r1 = (r1.withColumn("_prev", prev)
             .withColumn("_hi", F.greatest(F.col("event_time"), F.col("_prev")))
             .withColumn("_idx", F.coalesce(F.col("_rows_before"), F.lit(0)) + F.row_number().over(in_chunk))
-            .withColumn("_brk", F.abs(F.col("event_time") - F.col("_prev")) > F.lit(w)))
+            .withColumn("_brk", _apart(F.col("event_time"), F.col("_prev"), w)))
     r1 = r1.withColumn("_rs_local", F.max(F.when(F.col("_brk"), F.col("_idx"))).over(upto_here))
     r1 = materialize(r1.drop("_rows_before", "_max_before"), "streak-round")
 
@@ -147,7 +153,7 @@ def detect_streak(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str
         Window.unboundedPreceding, Window.unboundedFollowing)
     final = F.last("detected").over(in_batch)
     labelled = folded.withColumn("_final", final)
-    is_bot = F.coalesce(F.col("_final").isNotNull() & (F.col("event_time") <= F.col("_final") + F.lit(rule.expire)),
+    is_bot = F.coalesce(F.col("_final").isNotNull() & (F.col("event_time") <= later(F.col("_final"), rule.expire)),
                         F.lit(False))
     return labelled.withColumn("is_bot", is_bot).drop("_final", "last_time", "count", "detected")
 
@@ -172,7 +178,7 @@ def ban_expiry(probes: DataFrame, state: DataFrame, expire: int) -> DataFrame:
                 .agg(F.max("detected").alias("_det")))
     asked = probes.where(F.col("event_time").isNotNull()).select(
         "probe_id", probe_ip(F.col("ip")).alias("ip"), "event_time")
-    banned = F.coalesce(F.col("_det").isNotNull() & (F.col("event_time") <= F.col("_det") + F.lit(expire)), F.lit(False))
+    banned = F.coalesce(F.col("_det").isNotNull() & (F.col("event_time") <= later(F.col("_det"), expire)), F.lit(False))
     return asked.join(det, "ip", "left").select("probe_id", "ip", "event_time", banned.alias("banned"))
 
 

@@ -12,25 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwarden.functions.events import floor_to
+from clickwarden.functions.events import bucket_end, floor_to, later
 from clickwarden.rules import DEFAULT_RULE, Rule
 
 
-def window_starts(t: Column, window: int, slide: int) -> Column:
-    """Array of the starts of every window ``[s, s + W)``, ``s`` a multiple of S, holding second ``t``."""
-    lo = F.ceil((t - F.lit(window - 1)) / F.lit(slide)) * F.lit(slide)
-    hi = F.floor(t / F.lit(slide)) * F.lit(slide)
-    return F.sequence(lo.cast("bigint"), hi.cast("bigint"), F.lit(slide).cast("bigint"))
+def _window_offsets(t: Column, window: int, slide: int) -> Column:
+    """How far the starts of the windows ``[k * S, k * S + W)`` holding second ``t`` lie before it."""
+    place = F.pmod(t, F.lit(slide))
+    return F.when(place < F.lit(window), F.sequence(place, F.lit(window - 1).cast("bigint"), F.lit(slide).cast("bigint")))
 
 
 def sliding_counts(clicks: DataFrame, rule: Rule = DEFAULT_RULE, keys: tuple[str, ...] = ("ip",)) -> DataFrame:
     """Per (keys, window_start): window_end, count, event_time (latest click in the window)."""
     seconds = clicks.groupBy(*keys, "event_time").agg(F.count(F.lit(1)).alias("_n"))
-    expanded = seconds.select(*keys, "event_time", "_n",
-                              F.explode(window_starts(F.col("event_time"), rule.window, rule.slide)).alias("window_start"))
+    offsets = seconds.select(*keys, "event_time", "_n", F.explode(_window_offsets(F.col("event_time"), rule.window, rule.slide)).alias("_before"))
+    # A window that would begin before the smallest 64-bit number has no start to report.
+    expanded = (offsets.select(*keys, "event_time", "_n", F.try_subtract("event_time", "_before").alias("window_start"))
+                       .where(F.col("window_start").isNotNull()))
     return (expanded.groupBy(*keys, "window_start")
                     .agg(F.sum("_n").alias("count"), F.max("event_time").alias("event_time"))
-                    .select(*keys, "window_start", (F.col("window_start") + F.lit(rule.window)).alias("window_end"),
+                    .select(*keys, "window_start", later(F.col("window_start"), rule.window).alias("window_end"),
                             "count", "event_time"))
 
 
@@ -66,7 +67,7 @@ def bucket_scores(scores: DataFrame, expire: int) -> DataFrame:
                   .groupBy("ip", "bucket_start")
                   .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
                        F.max("event_time").alias("event_time"))
-                  .select("ip", "bucket_start", (F.col("bucket_start") + F.lit(expire)).alias("bucket_end"),
+                  .select("ip", "bucket_start", bucket_end(F.col("bucket_start"), expire).alias("bucket_end"),
                           "count", "event_time"))
 
 
@@ -83,7 +84,7 @@ def containing_buckets(t: Column, expire: int) -> tuple[Column, Column]:
     join into two equi-joins.
     """
     own = floor_to(t, expire)
-    previous = F.when(t == own, own - F.lit(expire))
+    previous = F.when(t == own, F.try_subtract(own, F.lit(expire)))
     return own, previous
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwarden.functions.addresses import network_of, probe_ip
-from clickwarden.functions.events import floor_to
+from clickwarden.functions.events import floor_to, later, timestamp_to_epoch
 from clickwarden.functions.urls import feed_of, url_host
 from clickwarden.operators import ingest, rate, windows
 from clickwarden.plans.common import REPORT_AS_OF, REPORT_HORIZON, SPAN_END, SPAN_START
@@ -195,8 +195,8 @@ def banned_count_per_minute(spark: SparkSession, folder: str, start: int = SPAN_
     """
     iv = rate.ban_intervals(_accepted(spark, folder), DEFAULT_RULE)
     last_k = (end - start) // step
-    first = F.greatest(F.ceil((F.col("banned_from") - F.lit(start)) / F.lit(step)), F.lit(0))
-    last = F.least(F.floor((F.col("banned_until") - F.lit(start)) / F.lit(step)), F.lit(last_k))
+    first = F.ceil((F.greatest("banned_from", F.lit(start)) - F.lit(start)) / F.lit(step))
+    last = F.floor((F.greatest(F.least("banned_until", F.lit(end)), F.lit(start - 1)) - F.lit(start)) / F.lit(step))
     spans = iv.select(first.alias("a"), last.alias("b")).where(F.col("a") <= F.col("b"))
     deltas = (spans.select(F.col("a").alias("k"), F.lit(1).alias("d"))
                    .unionByName(spans.select((F.col("b") + 1).alias("k"), F.lit(-1).alias("d")))
@@ -285,7 +285,10 @@ def feed_lateness(spark: SparkSession, folder: str, late_after: int = 60) -> Dat
     lines = tables.wire_lines(spark, folder)
     routed = ingest.classify_lines(lines).withColumn("feed", feed_of(F.col("file_path")))
     acc = F.col("route") == ingest.ACCEPTED
-    delay = F.when(acc, F.floor(F.unix_micros("landed_at") / F.lit(1_000_000)) - F.col("event_time"))
+    landed = timestamp_to_epoch(F.col("landed_at"))
+    # A difference beyond 64 bits counts as the farthest one.
+    farthest = F.when(F.col("event_time") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-2**63))
+    delay = F.when(acc & landed.isNotNull(), F.coalesce(F.try_subtract(landed, F.col("event_time")), farthest))
     d = routed.select("feed", delay.alias("delay")).groupBy("feed", "delay").agg(F.count(F.lit(1)).alias("_n"))
     clicks = F.when(F.col("delay").isNotNull(), F.col("_n")).otherwise(0)
     up_to = Window.partitionBy("feed").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)

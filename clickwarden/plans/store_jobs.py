@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.functions.addresses import probe_ip
+from clickwarden.functions.events import later
 from clickwarden.operators import ingest, rate, streak, windows
 from clickwarden.plans.common import SPAN_START, first_file
 from clickwarden.rules import DEFAULT_RULE
@@ -86,7 +87,7 @@ def score_cache_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """
     ttl = _default_ttl(spark, folder)
     scores = windows.scan_scores(tables.score_cache(spark, folder)).withColumn(
-        "expires_at", F.col("event_time") + F.lit(ttl))
+        "expires_at", later(F.col("event_time"), ttl))
     store = ScoreCacheStore(spark, new_run_dir(spark, "score-cache"))
     store.write(scores, 1)
     store.write(scores, 1)
@@ -136,7 +137,7 @@ def score_cache_refresh(spark: SparkSession, folder: str, as_of: int = SPAN_STAR
     peaks = windows.peak_windows(windows.sliding_counts(_first_batch(spark, folder), DEFAULT_RULE))
     summed = windows.bucket_scores(windows.union_scores(peaks, fresh), e)
     snapshot = summed.select("ip", "bucket_start", "count", "event_time",
-                             (F.col("event_time") + F.lit(e)).alias("expires_at"))
+                             later(F.col("event_time"), e).alias("expires_at"))
     store = ScoreCacheStore(spark, new_run_dir(spark, "score-cache"))
     store.write(snapshot, 1)
     return store.read(1)

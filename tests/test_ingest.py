@@ -196,3 +196,20 @@ def test_labels_and_ids_survive_every_accepted_time(spark):
     assert all(r.is_bot for r in rate.detect_rate(clicks, Rule(count=0)).collect())
     assert rate.ban_intervals(clicks, Rule(count=0)).count() == accepted
     assert clicks.select(line_click_id(F.col("event_time"), F.col("line_id")).alias("id")).distinct().count() == accepted
+
+
+def test_numbers_are_read_from_the_member_itself(spark):
+    """Lines made up for the test: numbers in nested objects, earlier repeats and strings don't count."""
+    from clickwarden.operators.ingest import classify_lines, parse_events
+    rest = '"type":"click","ip":"192.0.2.1","url":"http://a.example/\\u00e9"'
+    lines = {f'{{"geo":{{"event_time":1.5,"ip":0}},"event_time":"1709640000",{rest}}}': "1709640000",
+             f'{{"event_time":1.5,"event_time":1709640000,{rest}}}': "1709640000",
+             f'{{"event_time":1709640000,{rest},"geo":{{"event_time":1.5}}}}': "1709640000",
+             f'{{"note":"\\"event_time\\": 7.0,","event_time":1.50 ,{rest}}}': "1.50",
+             f'{{"event_time":-0,"x":[1,2.0,{{"event_time":3e1}}],{rest}}}': "-0",
+             f'{{"event_time":17E+8,{rest}}}': "17E+8", f'{{"event_time":"1.50",{rest}}}': "1.50"}
+    df = spark.createDataFrame([(i, "f", i, None, v) for i, v in enumerate(lines)],
+                               "line_id long, file_path string, line_no int, landed_at timestamp, value string")
+    assert [r.event_time for r in parse_events(df).orderBy("line_id").collect()] == list(lines.values())
+    reasons = [r.reason for r in classify_lines(df).orderBy("line_id").collect()]
+    assert reasons == [None, None, None, "bad_event_time", None, "bad_event_time", "bad_event_time"]
