@@ -28,7 +28,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +46,10 @@ TABLE_SIZE = 500_000
 TILE = 512
 DENSE_PAIRS = TILE * TILE // 8
 # Distinct words, and numbers of words, that a task gathers before it hands them on.
-HELD_WORDS = 500_000
-HELD_NUMBERS = 2_000_000
+HELD_WORDS = 200_000
+HELD_NUMBERS = 1_000_000
+# Rows handed on at a time.
+BATCH_ROWS = 50_000
 
 GAP = -1  # a rare word or the end of a piece
 UNLISTED = -2  # a phrase that a full table may have left out
@@ -75,9 +77,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
         def hand_on() -> Iterator[pa.RecordBatch]:
             for lang, own in counts.items():
                 own.pop(b".", None)
-                words, n = [None, *(w.decode() for w in own)], [sum(own.values()), *own.values()]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(words, pa.string()), pa.array(n, pa.int64())],
-                                                 names=["lang", "word", "n"])
+                rows = chain([(None, sum(own.values()))], ((w.decode(), n) for w, n in own.items()))
+                while part := list(islice(rows, BATCH_ROWS)):
+                    words, n = zip(*part)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(words, pa.string()), pa.array(n, pa.int64())],
+                                                     names=["lang", "word", "n"])
             counts.clear()
 
         for batch in batches:
@@ -222,9 +226,11 @@ def _longer_phrases(encoded: DataFrame, tables: list[PhraseTable], min_count: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
-        def hand_on() -> pa.RecordBatch:
+        def hand_on() -> Iterator[pa.RecordBatch]:
             rows, n = count_phrases(np.concatenate([*held, np.full(size, GAP)]), shared.value)
-            return pa.RecordBatch.from_arrays([*(pa.array(rows[:, i]) for i in range(size)), pa.array(n)], names=[*names, "n"])
+            for i in range(0, len(n), BATCH_ROWS):
+                part = slice(i, i + BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([*(pa.array(rows[part, k]) for k in range(size)), pa.array(n[part])], names=[*names, "n"])
 
         for batch in batches:
             for ids, length in zip(batch.column(0), batch.column(1).to_pylist()):
@@ -232,10 +238,10 @@ def _longer_phrases(encoded: DataFrame, tables: list[PhraseTable], min_count: in
                 held.append(np.frombuffer(raw, np.int32 if raw.size == 4 * length else np.int64).astype(np.int64))
                 total += length
                 if total >= HELD_NUMBERS:
-                    yield hand_on()
+                    yield from hand_on()
                     held, total = [], 0
         if held:
-            yield hand_on()
+            yield from hand_on()
 
     counted = encoded.mapInArrow(count, ", ".join(f"{c} long" for c in (*names, "n")))
     return counted.groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
