@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwarden.llm.words import mix
 from clickwarden.session import materialize, ship_package
 from clickwarden.sources.tables import read_table
 
@@ -50,6 +51,9 @@ HELD_WORDS = 200_000
 HELD_NUMBERS = 1_000_000
 # Rows handed on at a time.
 BATCH_ROWS = 50_000
+# Numbers in the texts for each share of the phrases, all counts of which are added up in one go.
+SHARE_NUMBERS = 4_000_000
+LEAST_SHARES = 64
 
 GAP = -1  # a rare word or the end of a piece
 UNLISTED = -2  # a phrase that a full table may have left out
@@ -139,8 +143,27 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def count_phrases(words: np.ndarray, tables: list[PhraseTable]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases one word longer than those of the last table, as rows of word numbers, and how often each occurs."""
+def _add_up(rows: np.ndarray, n: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of numbers with the sum of their counts, where it is at least ``min_count``."""
+    order = np.lexsort(rows.T)
+    rows, n = rows[order], n[order]
+    first = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)])
+    total = np.add.reduceat(n, first)
+    return rows[first[total >= min_count]], total[total >= min_count]
+
+
+def spelled_out(pairs: np.ndarray, tables: list[PhraseTable]) -> np.ndarray:
+    """Rows of word numbers from pairs of a phrase (or word) in the last table and the word behind it."""
+    a, b = pairs >> 31, pairs & ((1 << 31) - 1)
+    return np.column_stack([tables[-1].words[a] if tables else a, b])
+
+
+def count_phrases(words: np.ndarray, tables: list[PhraseTable]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Phrases one word longer than those of the last table, and how often each occurs.
+
+    The first rows hold pairs of a number in the last table and one of a word; the others
+    hold the numbers of all words, where a full table may have left the phrase out.
+    """
     size = len(tables) + 2
     phrase = words
     for length, table in enumerate(tables, 2):
@@ -155,13 +178,10 @@ def count_phrases(words: np.ndarray, tables: list[PhraseTable]) -> tuple[np.ndar
     before, last = phrase[at], words[at + size - 1]
     tiled = (before >= 0) & (before < 1 << 31) & (last < 1 << 31)
     a, b, n = count_pairs(before[tiled], last[tiled])
-    rows = np.column_stack([tables[-1].words[a] if tables else a, b])
-    at = at[~tiled]
+    found, at = [((a << 31 | b)[:, None], n)], at[~tiled]
     if len(at):
-        loose = np.ascontiguousarray(np.column_stack([words[at + i] for i in range(size)]))
-        distinct, more = np.unique(loose.view([("", np.int64)] * size).ravel(), return_counts=True)
-        rows, n = np.concatenate([rows, distinct.view(np.int64).reshape(-1, size)]), np.concatenate([n, more])
-    return rows, n
+        found.append(_add_up(np.column_stack([words[at + i] for i in range(size)]), np.ones(len(at), np.int64), 1))
+    return found
 
 
 def _encoded(texts: DataFrame, words: DataFrame, table_size: int) -> tuple[DataFrame, DataFrame]:
@@ -218,19 +238,32 @@ def _encoded(texts: DataFrame, words: DataFrame, table_size: int) -> tuple[DataF
 
 
 def _longer_phrases(encoded: DataFrame, tables: list[PhraseTable], min_count: int) -> DataFrame:
-    """Frequent phrases one word longer than those of the last table: columns ``w0``, ``w1``, ... and ``n``."""
+    """Frequent phrases one word longer than those of the last table: columns ``w0``, ``w1``, ... and ``n``.
+
+    Tasks hand on what they counted as packed arrays, dealt by a hash of the phrase into
+    shares small enough to be added up in memory.
+    """
     size = len(tables) + 2
     names = [f"w{i}" for i in range(size)]
     shared = encoded.sparkSession.sparkContext.broadcast(tables)
+    shares = max(LEAST_SHARES, -(-(encoded.agg(F.sum("size")).first()[0] or 0) // SHARE_NUMBERS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
         def hand_on() -> Iterator[pa.RecordBatch]:
-            rows, n = count_phrases(np.concatenate([*held, np.full(size, GAP)]), shared.value)
-            for i in range(0, len(n), BATCH_ROWS):
-                part = slice(i, i + BATCH_ROWS)
-                yield pa.RecordBatch.from_arrays([*(pa.array(rows[part, k]) for k in range(size)), pa.array(n[part])], names=[*names, "n"])
+            for packed, (rows, n) in enumerate(count_phrases(np.concatenate([*held, np.full(size, GAP)]), shared.value)):
+                hashes = np.zeros(len(rows), np.uint64)
+                for column in rows.T:
+                    hashes = mix(hashes + column.astype(np.uint64) + np.uint64(1))
+                share = (hashes % np.uint64(shares)).astype(np.int64)
+                order = np.argsort(share, kind="stable")
+                rows, n = rows[order], n[order].astype(np.int32)
+                own, first = np.unique(share[order], return_index=True)
+                edges = [*first.tolist(), len(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own), pa.array([rows.shape[1]] * len(own), pa.int32()), pa.array([rows[i:j].tobytes() for i, j in zip(edges, edges[1:])], pa.binary()),
+                     pa.array([n[i:j].tobytes() for i, j in zip(edges, edges[1:])], pa.binary())], names=["share", "width", "rows", "n"])
 
         for batch in batches:
             for ids, length in zip(batch.column(0), batch.column(1).to_pylist()):
@@ -243,8 +276,16 @@ def _longer_phrases(encoded: DataFrame, tables: list[PhraseTable], min_count: in
         if held:
             yield from hand_on()
 
-    counted = encoded.mapInArrow(count, ", ".join(f"{c} long" for c in (*names, "n")))
-    return counted.groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    def add_up(group: pa.Table) -> pa.Table:
+        width = group["width"][0].as_py()
+        rows = np.concatenate([np.frombuffer(r.as_buffer(), np.int64) for r in group["rows"]]).reshape(-1, width)
+        rows, n = _add_up(rows, np.concatenate([np.frombuffer(r.as_buffer(), np.int32) for r in group["n"]]).astype(np.int64), min_count)
+        if width == 1:
+            rows = spelled_out(rows[:, 0], shared.value)
+        return pa.table([*(pa.array(rows[:, k]) for k in range(size)), pa.array(n)], names=[*names, "n"])
+
+    counted = encoded.mapInArrow(count, "share long, width int, rows binary, n binary")
+    return counted.groupBy("share", "width").applyInArrow(add_up, ", ".join(f"{c} long" for c in (*names, "n")))
 
 
 def _table_of(phrases: DataFrame, tables: list[PhraseTable], table_size: int) -> PhraseTable:
