@@ -7,6 +7,10 @@
     python -m clickwarden alerts   --landing DIR --out DIR
     python -m clickwarden streak   --brokers HOST:PORT --topic T --out DIR --checkpoint DIR
     python -m clickwarden bucket   --brokers HOST:PORT --topic T --out DIR
+    python -m clickwarden store    [--landing DIR] [--brokers HOST:PORT --topic T] --out DIR
+
+``store`` reads plain JSON-lines files and broker records together into one
+verdict store and its quarantine.
 
 Each command starts one streaming query and waits for it; ``--replay`` processes
 what is available and stops instead of running continuously.
@@ -19,12 +23,12 @@ import argparse
 from clickwarden.rules import Rule
 from clickwarden.session import build_session
 from clickwarden.sources.broker import kafka_stream
-from clickwarden.streaming import detectors, ingest
+from clickwarden.streaming import detectors, ingest, live_store
 
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="clickwarden")
-    ap.add_argument("command", choices=["ingest", "rate", "registry", "alerts", "streak", "bucket"])
+    ap.add_argument("command", choices=["ingest", "rate", "registry", "alerts", "streak", "bucket", "store"])
     ap.add_argument("--landing")
     ap.add_argument("--brokers")
     ap.add_argument("--topic", default="ad-clicks")
@@ -50,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         q = ingest.start_broker_ingest(records, args.out, ckpt, live)
     elif args.command == "ingest":
         q = ingest.start_file_ingest(spark, args.landing, args.out, ckpt, live, files_per_batch=args.max_files)
+    elif args.command == "store":
+        q = live_store.start_click_store(spark, args.out, args.landing, records, rule, live, args.max_files)
     elif args.command == "rate":
         q = detectors.start_rate_detection(spark, args.landing, args.out, ckpt, rule, args.lateness, live, args.max_files)
     elif args.command == "registry":
