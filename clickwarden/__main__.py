@@ -8,8 +8,11 @@
     python -m clickwarden streak   --brokers HOST:PORT --topic T --out DIR --checkpoint DIR
     python -m clickwarden bucket   --brokers HOST:PORT --topic T --out DIR
     python -m clickwarden store    [--landing DIR] [--brokers HOST:PORT --topic T] --out DIR
+    python -m clickwarden archive  --landing DIR --out DIR
+    python -m clickwarden compact  --out DIR
 
-``store`` reads plain JSON-lines files and broker records together into one
+``compact`` merges the small files of an archive, also while ``archive`` adds to
+it.  ``store`` reads plain JSON-lines files and broker records together into one
 verdict store and its quarantine.
 
 Each command starts one streaming query and waits for it; ``--replay`` processes
@@ -23,12 +26,12 @@ import argparse
 from clickwarden.rules import Rule
 from clickwarden.session import build_session
 from clickwarden.sources.broker import kafka_stream
-from clickwarden.streaming import detectors, ingest, live_store
+from clickwarden.streaming import archive, detectors, ingest, live_store
 
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="clickwarden")
-    ap.add_argument("command", choices=["ingest", "rate", "registry", "alerts", "streak", "bucket", "store"])
+    ap.add_argument("command", choices=["ingest", "rate", "registry", "alerts", "streak", "bucket", "store", "archive", "compact"])
     ap.add_argument("--landing")
     ap.add_argument("--brokers")
     ap.add_argument("--topic", default="ad-clicks")
@@ -48,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     rule = Rule(count=args.count, window=args.window, slide=args.slide, expire=args.expire)
     live = not args.replay
+    if args.command == "compact":
+        archive.compact_archive(spark, args.out).show(truncate=False)
+        return
     ckpt = args.checkpoint or f"{args.out.rstrip('/')}/_checkpoint"
     records = kafka_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_records) if args.brokers else None
     if args.command == "ingest" and records is not None:
@@ -56,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         q = ingest.start_file_ingest(spark, args.landing, args.out, ckpt, live, files_per_batch=args.max_files)
     elif args.command == "store":
         q = live_store.start_click_store(spark, args.out, args.landing, records, rule, live, args.max_files)
+    elif args.command == "archive":
+        q = archive.start_event_archive(spark, args.landing, args.out, live, args.max_files)
     elif args.command == "rate":
         q = detectors.start_rate_detection(spark, args.landing, args.out, ckpt, rule, args.lateness, live, args.max_files)
     elif args.command == "registry":

@@ -132,8 +132,8 @@ def trigger_seconds(clicks: DataFrame, rule: Rule = DEFAULT_RULE, key: str = "ip
                   .select(key, "event_time", F.col("clicks").alias("triggers")))
 
 
-def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", slab: int = 86400) -> DataFrame:
-    """Ban intervals from trigger seconds (key, event_time, triggers).
+def triggers_with_interval(triggers: DataFrame, expire: int, key: str = "ip", slab: int = 86400) -> DataFrame:
+    """Trigger seconds (key, event_time, triggers) with ``banned_from``, the first trigger of their ban interval.
 
     A new interval starts where the gap to the previous trigger exceeds E (a gap
     of exactly E continues it).  Gaps and islands are found per
@@ -156,13 +156,14 @@ def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip", s
     start_before = (starts.groupBy(key, "_slab").agg(F.max("_start").alias("_sstart"))
                           .select(key, "_slab", F.max("_sstart").over(before).alias("_prev_start")))
     local_start = F.max("_start").over(in_slab.rowsBetween(Window.unboundedPreceding, 0))
-    named = (starts.join(start_before, [key, "_slab"])
-                   .withColumn("_interval", F.coalesce(local_start, F.col("_prev_start"))))
-    return (named.groupBy(key, "_interval")
-                 .agg(F.min("event_time").alias("banned_from"),
-                      later(F.max("event_time"), expire).alias("banned_until"),
-                      F.sum("triggers").cast("bigint").alias("triggers"))
-                 .drop("_interval"))
+    return (starts.join(start_before, [key, "_slab"])
+                  .select(key, "event_time", "triggers", F.coalesce(local_start, F.col("_prev_start")).alias("banned_from")))
+
+
+def intervals_from_triggers(triggers: DataFrame, expire: int, key: str = "ip") -> DataFrame:
+    """Ban intervals from trigger seconds (key, event_time, triggers)."""
+    return (triggers_with_interval(triggers, expire, key).groupBy(key, "banned_from")
+            .agg(later(F.max("event_time"), expire).alias("banned_until"), F.sum("triggers").cast("bigint").alias("triggers")))
 
 
 def ban_intervals(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:

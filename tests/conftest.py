@@ -15,7 +15,7 @@ import pytest
 
 from clickwarden.session import build_session
 
-TABLES = ("wire_lines", "broker_records", "verdict_log", "score_cache", "ip_activity", "probes", "rule_settings")
+TABLES = ("wire_lines", "verdict_commits", "broker_records", "verdict_log", "score_cache", "ip_activity", "probes", "rule_settings")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -50,6 +50,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v
