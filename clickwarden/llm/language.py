@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickwarden.llm.words import Block, blocks
 from clickwarden.session import ship_package
@@ -183,9 +184,8 @@ def label_texts(documents: DataFrame, model: LanguageModel, penalty: float = SWI
 
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(label, f"id {kind}, lang_pred string, score double, spans array<struct<begin:long,end:long,lang:string>>"
-                           ).withColumnRenamed("id", id_col)
+    schema = StructType.fromDDL("lang_pred string, score double, spans array<struct<begin:long,end:long,lang:string>>")
+    return rows.mapInArrow(label, StructType([rows.schema["id"], *schema])).withColumnRenamed("id", id_col)
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -121,7 +121,8 @@ def judge_documents(documents: DataFrame, labels: DataFrame, stratum_col: str =
     rows = documents.select(F.col(id_col), *carry, "text", F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))
     judged = materialize(with_signals(text_measures(rows)), "quality-signals")
     good = labels.filter("quality is not null").groupBy(id_col).agg((F.min("quality") == 1).alias("good"))
-    cutoffs = choose_cutoffs(judged.filter(~F.col("base_failed")).join(good, id_col))
+    # Written, so that Spark sees their size and sends them to the documents instead of gathering each stratum in one task.
+    cutoffs = materialize(choose_cutoffs(judged.filter(~F.col("base_failed")).join(good, id_col)), "quality-cutoffs")
     rejected = F.lit(False)
     for signal in SIGNALS:
         rejected |= F.coalesce(F.col(signal) > F.col(f"{signal}_cutoff"), F.lit(False))
