@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,18 @@ from clickwarden.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.4
 
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, as ids may be missing or repeated; written, so that it stays the same."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``document`` beside its text, so that the columns a step adds can't clash with others."""
+    return docs.select(F.struct("*").alias("document"), *docs.columns)
 
 
-def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")
+def _placed_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``document`` with ``row``, the place in its file, as ids may be missing or repeated."""
+    try:
+        place = F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+        return docs.select(F.struct(*docs.columns).alias("document"), place.alias("row"))
+    except AnalysisException:  # not read from files, so its rows have no places yet
+        return _placed_rows(materialize(docs, "documents"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,22 +46,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit(docs)
     if not model.names:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    rows = _with_row_keys(docs)
-    return _only(rows, language.label_texts(rows, model, id_col="_row").filter(F.col("score") >= LEAST_LANGUAGE_SHARE))
+    labelled = language.label_texts(_whole_rows(docs), model, id_col="document")
+    return labelled.filter(F.col("score") >= LEAST_LANGUAGE_SHARE).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep; ``labels`` in ``folder`` calibrates the rules."""
-    rows = _with_row_keys(docs)
-    return _only(rows, quality_rules.judge_documents(rows, read_table(spark, folder, "labels"), carry=("_row",)).filter("kept"))
+    rows = _whole_rows(docs).select("document", "doc_id", "text", "lang")
+    return quality_rules.judge_documents(rows, read_table(spark, folder, "labels"), carry=("document",)).filter("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, or any if none has an id or several share it."""
-    rows = _with_row_keys(docs)
-    groups = near_duplicates.duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return _only(rows, first.select("first._row"))
+    rows = _placed_rows(docs)
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    groups = near_duplicates.duplicate_groups(rows.select("row", F.col("document.text").alias("text")), id_col="row").join(ids, "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
