@@ -40,7 +40,7 @@ BITS_PER_ENTRY = 8
 PROBES = 3
 DISCOUNT = 0.75
 # About this much text is counted by one task at once.
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 8_000_000
 STRETCH_BYTES = 6_000_000
 
 _END = np.uint64(0x9FB21C651E98DF25)
@@ -162,7 +162,7 @@ def _stretches(rows: DataFrame, buckets: int) -> DataFrame:
                     own, paired = slice(cut[k], cut[k + 1]), slice(pair_cut[k], pair_cut[k + 1])
                     yield from _records(_LISTED, [{
                         "home": k, "stretch": stretch, "bucket": k, "words": word[own].tobytes(), "learned": counts[own].tobytes(),
-                        "pairs": pair[paired].tobytes(), "pair_counts": pair_counts[paired].tobytes()}]).to_batches()
+                        "pairs": pair[paired].astype(np.uint32).tobytes(), "pair_counts": pair_counts[paired].tobytes()}]).to_batches()
                 stretch += 1
 
     return rows.mapInArrow(list_tokens, _LISTED)
@@ -182,7 +182,11 @@ def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
 
 
 def _add_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different hashes in order, the total count of each, and where each given hash is among them."""
+    """The different hashes in order, the total count of each, and where each given hash is among them.
+
+    Of pairs only 32 bits are given.  The bucket holds the others, and the few pairs of a
+    bucket that share all bits are rare beside the filter's own false hits.
+    """
     every = np.concatenate(hashes)
     order = np.argsort(every)
     every = every[order]
@@ -191,10 +195,7 @@ def _add_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     which = np.empty(len(order), np.uint32)
     which[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
     del order, new
-    totals, at = np.zeros(len(every), np.int64), 0
-    for own in counts:  # hashes that were given together differ
-        totals[which[at:at + len(own)]] += own
-        at += len(own)
+    totals = np.bincount(which, weights=np.concatenate(counts), minlength=len(every)).astype(np.int64)
     return every, totals, which
 
 
@@ -208,9 +209,10 @@ def _count(stretches: DataFrame, buckets: int) -> DataFrame:
         out = table.select(["stretch", "ids", "sizes", "vocabulary", "tokens"]).filter(pc.is_null(table.column("bucket"))).to_pylist()
         if bucket is None:
             return _records(_COUNTED, out)
-        words, pairs = _arrays(table.column("words"), np.uint64), _arrays(table.column("pairs"), np.uint64)
+        words, pairs = _arrays(table.column("words"), np.uint64), _arrays(table.column("pairs"), np.uint32)
         types, counts, which = _add_up(words, _arrays(table.column("learned"), np.uint32))
         pair_types, pair_counts, pair_which = _add_up(pairs, _arrays(table.column("pair_counts"), np.uint32))
+        pair_types = pair_types.astype(np.uint64)
         seen, paired = counts > 0, pair_counts > 0
         part = filter_part(np.r_[types[seen], pair_types[paired]], np.r_[counts[seen], pair_counts[paired]])
         levels, pair_levels = filter_levels(part, types), filter_levels(part, pair_types)
