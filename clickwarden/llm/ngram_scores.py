@@ -41,7 +41,7 @@ PROBES = 3
 DISCOUNT = 0.75
 # About this much text is counted by one task at once.
 BUCKET_BYTES = 8_000_000
-STRETCH_BYTES = 6_000_000
+STRETCH_BYTES = 8_000_000
 
 _END = np.uint64(0x9FB21C651E98DF25)
 _NO_ID = -(1 << 63)
@@ -161,8 +161,8 @@ def _stretches(rows: DataFrame, buckets: int) -> DataFrame:
                 for k in np.flatnonzero(np.diff(cut) + np.diff(pair_cut)).tolist():
                     own, paired = slice(cut[k], cut[k + 1]), slice(pair_cut[k], pair_cut[k + 1])
                     yield from _records(_LISTED, [{
-                        "home": k, "stretch": stretch, "bucket": k, "words": word[own].tobytes(), "learned": counts[own].tobytes(),
-                        "pairs": pair[paired].astype(np.uint32).tobytes(), "pair_counts": pair_counts[paired].tobytes()}]).to_batches()
+                        "home": k, "stretch": stretch, "bucket": k, "words": word[own].tobytes(), "learned": _packed(counts[own]),
+                        "pairs": pair[paired].astype(np.uint32).tobytes(), "pair_counts": _packed(pair_counts[paired])}]).to_batches()
                 stretch += 1
 
     return rows.mapInArrow(list_tokens, _LISTED)
@@ -172,6 +172,17 @@ def _place_kind(places: int) -> type:
     return np.uint16 if places <= 65_536 else np.uint32
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in one byte each if they all fit."""
+    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.uint32).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, hashes: list[np.ndarray]) -> list[np.ndarray]:
+    """The counts of each array of hashes."""
+    return [np.frombuffer(c.as_buffer(), np.uint8 if c.as_buffer().size == len(h) else np.uint32)
+            for c, h in zip((c for c in column if c.is_valid), hashes)]
+
+
 def _joined(arrays: list[bytes], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(arrays), kind)
 
@@ -210,8 +221,8 @@ def _count(stretches: DataFrame, buckets: int) -> DataFrame:
         if bucket is None:
             return _records(_COUNTED, out)
         words, pairs = _arrays(table.column("words"), np.uint64), _arrays(table.column("pairs"), np.uint32)
-        types, counts, which = _add_up(words, _arrays(table.column("learned"), np.uint32))
-        pair_types, pair_counts, pair_which = _add_up(pairs, _arrays(table.column("pair_counts"), np.uint32))
+        types, counts, which = _add_up(words, _unpacked(table.column("learned"), words))
+        pair_types, pair_counts, pair_which = _add_up(pairs, _unpacked(table.column("pair_counts"), pairs))
         pair_types = pair_types.astype(np.uint64)
         seen, paired = counts > 0, pair_counts > 0
         part = filter_part(np.r_[types[seen], pair_types[paired]], np.r_[counts[seen], pair_counts[paired]])
