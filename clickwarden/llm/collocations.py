@@ -47,8 +47,8 @@ TABLE_SIZE = 500_000
 TILE = 512
 DENSE_PAIRS = TILE * TILE // 8
 # Distinct words, and numbers of words, that a task gathers before it hands them on.
-HELD_WORDS = 200_000
-HELD_NUMBERS = 1_000_000
+HELD_WORDS = 100_000
+HELD_NUMBERS = 400_000
 # Rows handed on at a time.
 BATCH_ROWS = 50_000
 # Numbers in the texts for each share of the phrases, all counts of which are added up in one go.
