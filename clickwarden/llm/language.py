@@ -39,13 +39,13 @@ SCRIPTS = ((0x0, "Latin"), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "Armen
            (0x2000, "Signs"), (0x3040, "Kana"), (0x3400, "Han"), (0xAC00, "Hangul"), (0xE000, "Signs"), (0x20000, "Han"))
 _NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = np.array([start for start, _ in SCRIPTS])
-_KINDS = np.array([_NAMES.index(name) for _, name in SCRIPTS], np.int8)
+_KINDS = np.array([_NAMES.index(name) for _, name in SCRIPTS], np.int16)
 
 
 def word_scripts(block: Block) -> np.ndarray:
     """The script of each word: that of its first character beyond ASCII outside signs, else Latin."""
     data = block.data
-    script = np.full(len(block.starts), _NAMES.index("Latin"), np.int8)
+    script = np.full(len(block.starts), _NAMES.index("Latin"), np.int16)
     lead = np.flatnonzero(data >= 0xC2)
     if not len(lead):
         return script
@@ -114,14 +114,14 @@ def fit(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, id_col: str = "d
 
 def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """The best label of each word, for all texts side by side; text i holds words ``first[i]`` to ``first[i + 1]``."""
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     counts = np.diff(first)
     order = np.argsort(-counts, kind="stable")
     begin, counts = first[:-1][order], counts[order]
     steps = int(counts[0]) if len(counts) else 0
     active = np.searchsorted(-counts, -np.arange(steps + 1), "left")  # texts with more than t words
-    came = np.zeros(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, np.int16)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     best = np.zeros((len(counts), scores.shape[1]), np.float32)
     for t in range(steps):
         n = active[t]

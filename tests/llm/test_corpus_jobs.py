@@ -311,3 +311,12 @@ def test_vectors_of_an_odd_length_do_not_displace_the_others(spark):
     rows = [(r.id, [1.0, float(r.id)] if i else [1.0]) for i, r in enumerate(ids)]  # the first by hash is the odd one
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert vector_search.nearest_vectors(vectors, vectors, neighbours=3).select("query_id").distinct().count() == 49
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    """Made-up languages of three words each."""
+    words = {f"l{i:03d}": [f"{chr(97 + i % 26)}{chr(97 + i // 26)}{k}x" for k in "pqr"] for i in range(200)}
+    rows = [(i, " ".join(own * 20), lang) for i, (lang, own) in enumerate(words.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.label_texts(docs, language.fit(docs)).collect()}
+    assert sum(found[i] == lang for i, _, lang in rows) >= 190
