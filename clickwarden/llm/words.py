@@ -70,8 +70,10 @@ class Block:
         return out
 
 
-def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Block]]:
-    """Ranges of a text column (null: empty) with their words."""
+def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, borders: bytes = b"") -> Iterator[tuple[int, int, Block]]:
+    """Ranges of a text column (null: empty) with their words, which end at the ASCII characters ``borders`` too."""
+    space = _SPACE.copy()
+    space[list(borders)] = True
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -87,7 +89,7 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
         keep = np.ones(len(text), bool)
         keep[begin[1:] - 1] = False  # the blank after each text
         text[keep] = _LOWER[data[edges[a]:edges[b]]]
-        inside = np.r_[False, ~_SPACE[text], False]
+        inside = np.r_[False, ~space[text], False]
         starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
         ends = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
         yield a, b, Block(text, begin, starts, ends, np.searchsorted(starts, begin))
