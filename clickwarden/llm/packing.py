@@ -11,7 +11,8 @@ A task holds at most ``ITEMS_PER_TASK`` lengths, never texts.  Each round is
 written to the shared checkpoint folder, so a lost executor repeats one round.
 
 Defined results: a null or empty text is one piece holding just the separator;
-an empty table gives no rows; ties and repeated rows are packed like any others.
+an empty table gives no rows; ties and repeated rows are packed like any others; a text may
+be as long as a task's memory allows.  Names of special tokens in a text are ordinary text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwarden.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from clickwarden.llm.byte_bpe import SPLIT_PATTERN, encode_texts, merge_replay, read_ranks
 from clickwarden.session import materialize, ship_package
 from clickwarden.sources.tables import read_table
 
@@ -46,6 +47,13 @@ def _tokenizer(vocabulary: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
 
 
+def _token_ids(vocabulary: str, text: str) -> np.ndarray:
+    try:
+        return _tokenizer(vocabulary).encode_to_numpy(text)
+    except ValueError:  # the library can't split about a million blanks in a row
+        return np.frombuffer(next(encode_texts(merge_replay(vocabulary), [text])), "<u4")
+
+
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise and cut: one row per piece with ``piece``, ``start``, ``length`` and ``ids_crc32``.
@@ -53,11 +61,10 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE
     The first piece of a long document takes the odd length, so all others fill a sequence.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(vocabulary)
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(tokenizer.encode_to_numpy(text.as_py() or ""), SEPARATOR_ID).astype("<u4")
+                ids = np.append(_token_ids(vocabulary, text.as_py() or ""), SEPARATOR_ID).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     row.append(i)

@@ -11,7 +11,10 @@ Every vector is indexed and every query meets every block, so the work is querie
 times rows at a few bytes a pivot; tasks hold one block and one group of queries.
 
 Defined results: vectors that are null, zero or hold null or non-finite numbers take
-no part, nor do those of another length than most; equal scores go by the smaller id; with few candidates all are returned.
+no part, nor do those of another length than most or without an id; repeated candidates
+are ranked each, a query id is searched once (with its least vector, if it has several);
+equal scores go by the smaller id; with few candidates all are returned; an empty table
+gives no rows.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     """``id`` and ``vector`` (doubles) of the rows that can be compared."""
     finite = F.forall("vector", lambda x: F.coalesce((x == x) & (F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False)))
     return vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).filter(
-        F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+        F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def pivot_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -96,6 +99,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = common.width if common else 1
     rows, asked = rows.filter(F.size("vector") == width), asked.filter(F.size("vector") == width)
+    asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = np.array([r.vector for r in sample]).reshape(-1, width)
     groups = max(1, -(-asked.count() // QUERY_GROUP))

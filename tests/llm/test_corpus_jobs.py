@@ -320,3 +320,17 @@ def test_more_languages_than_a_byte_can_number(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in language.label_texts(docs, language.fit(docs)).collect()}
     assert sum(found[i] == lang for i, _, lang in rows) >= 190
+
+
+def test_vectors_without_ids_and_repeated_ones(spark):
+    rows = [(None, [9.0, 9.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [1.0, 3.0]), (3, [1.0, 3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, vector_search.nearest_vectors(vectors, vectors.filter("vec_id < 3 or vec_id is null")).collect()))
+    assert got == [(1, 1, 2, 2.0), (1, 2, 3, 1.0), (1, 3, 3, 1.0), (2, 1, 3, 5.0), (2, 2, 3, 5.0), (2, 3, 1, 2.0), (2, 4, 1, 2.0)]
+    assert vector_search.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_a_million_blanks_in_a_row_are_packed(spark):
+    texts = ["a" + " " * 1_200_000 + "b", "a b"]
+    pieces = packing.pack_documents(_documents(spark, texts), VOCABULARY).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in pieces} == {0: 1_200_002, 1: 3}
