@@ -78,12 +78,16 @@ def _entries(marks: DataFrame, segments: int, bit: int) -> DataFrame:
 
 
 def close_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (``fingerprint``, ``other``) of distinct fingerprints that differ in 1 to ``max_bits`` bits."""
+    """Pairs (``fingerprint``, ``other``) of distinct fingerprints that differ in 1 to ``max_bits`` bits.
+
+    The index has over thirty entries for each fingerprint, which Spark can't tell from the size of ``marks``.  Both
+    sides are thus sorted and merged; a broadcast would gather all entries of one side in the driver.
+    """
     segments = max_bits // 2 + 1
     zero, one = _entries(marks, segments, 0), _entries(marks, segments, 1)
     one = one.select(F.col("fingerprint").alias("other"), "part", "rest")
     whole = F.col("part") % 65 == 64
-    return zero.join(one, ["part", "rest"]).filter(
+    return zero.hint("merge").join(one, ["part", "rest"]).filter(
         (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
         & (~whole | (F.col("fingerprint") < F.col("other")))).select("fingerprint", "other")
 

@@ -104,6 +104,12 @@ def test_close_fingerprints_find_every_bit_distance(spark):
     assert got == {frozenset((a, b)) for a in marks for b in marks if a < b and (a ^ b).bit_count() <= 3}
 
 
+def test_close_fingerprints_never_gather_the_index_in_the_driver(spark):
+    marks = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))  # so few that Spark would rather broadcast them
+    plan = near_duplicates.close_fingerprints(marks, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (5, 5), (101, 100)]
     rows = components.connected_components(spark.createDataFrame(links, "node long, other long")).collect()
