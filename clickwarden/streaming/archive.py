@@ -25,8 +25,11 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return archive_table(spark, root).read().select(*COLUMNS)
 
 
-def start_event_archive(spark: SparkSession, landing: str, root: str, live: bool = False, files_per_batch: int = 32):
-    """Append the events of landed files to the archive below ``root``, one folder for each batch and date."""
+def start_event_archive(spark: SparkSession, landing: str, root: str, live: bool = False, files_per_batch: int | None = 32):
+    """Append the events of landed files to the archive below ``root``, one folder for each batch and date.
+
+    With None for ``files_per_batch``, batches are as large as their volume allows.
+    """
     table = archive_table(spark, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -52,11 +55,11 @@ def compact_archive(spark: SparkSession, root: str, file_bytes: int = 512 << 20)
 
 def event_archive(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Replay landed files into the archive; returns its events."""
-    finish(start_event_archive(spark, landing, root))
+    finish(start_event_archive(spark, landing, root, files_per_batch=None))
     return read_archive(spark, root)
 
 
 def archive_compaction(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Replay landed files into the archive and compact it."""
-    finish(start_event_archive(spark, landing, root))
+    finish(start_event_archive(spark, landing, root, files_per_batch=None))
     return compact_archive(spark, root)

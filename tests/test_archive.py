@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clickwarden.operators import ingest
@@ -58,3 +59,16 @@ def test_a_halted_compaction_and_a_busy_stream_leave_the_table_whole(spark, tmp_
     assert store.compact([0, 1, 2], meanwhile) and have() == list(range(40))
     assert {r.part: r.files for r in store.files().collect()} == {0: 2, 1: 2, 2: 2}
     assert store.compact([0], lambda merged: merged if store.compact([0, 1]) else merged) is False and have() == list(range(40))
+
+
+def test_a_replay_takes_many_small_files_at_once(spark, tmp_path):
+    # One made-up event in each file.
+    event = '{"type": "click", "ip": "192.0.2.1", "event_time": "%d", "url": "https://shop.example/"}'
+    landed = pd.Timestamp("2024-03-05", tz="UTC")
+    lines = pd.DataFrame([(k, f"in/{k:03d}.json", 1, landed + pd.Timedelta(seconds=k), event % (1_709_600_000 + k)) for k in range(40)],
+                         columns=["line_id", "file_path", "line_no", "landed_at", "value"])
+    lines.to_parquet(tmp_path / "lines.parquet")
+    landing, root = scratch("landing-small-"), str(tmp_path / "archive")
+    write_landing(landing, str(tmp_path / "lines.parquet"))
+    assert sorted(r.line_id for r in archive.event_archive(spark, landing, root).collect()) == list(range(40))
+    assert [n for n in os.listdir(f"{root}/_checkpoint/commits") if n.isdigit()] == ["0"]
