@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.operators.ingest import archived_events
-from clickwarden.sources.partitioned_store import PartitionedStore
+from clickwarden.sources.partitioned_store import FILE_BYTES, PartitionedStore
 from clickwarden.streaming.runner import finish, trigger
 from clickwarden.streaming.sources import landing_stream
 
@@ -40,7 +40,7 @@ def start_event_archive(spark: SparkSession, landing: str, root: str, live: bool
     return trigger(writer, live).start()
 
 
-def compact_archive(spark: SparkSession, root: str, file_bytes: int = 512 << 20) -> DataFrame:
+def compact_archive(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Replace each date's small files by fewer, larger ones; per date, its events and how many files it had and has."""
     table = archive_table(spark, root)
     before = table.files().select("part", F.col("files").alias("files_before")).toArrow()  # one row for each date

@@ -72,3 +72,13 @@ def test_a_replay_takes_many_small_files_at_once(spark, tmp_path):
     write_landing(landing, str(tmp_path / "lines.parquet"))
     assert sorted(r.line_id for r in archive.event_archive(spark, landing, root).collect()) == list(range(40))
     assert [n for n in os.listdir(f"{root}/_checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_a_large_partition_is_compacted_by_several_tasks(spark, tmp_path):
+    store = PartitionedStore(spark, str(tmp_path / "large"), "data binary, part long")
+    store.add(spark.range(0, 700_000, numPartitions=4).selectExpr("unhex(sha2(string(id), 512)) as data", "0L as part"), 0)
+    before = store.files().first()
+    assert store.compact([0])
+    after = store.files().first()
+    assert before.files == 4 and before.bytes > 40_000_000 and after.files == 2
+    assert store.read().count() == 700_000
