@@ -22,6 +22,8 @@ Spark evaluates in a single sort per address partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,8 +73,13 @@ def _prefix_before(summary: DataFrame, chunk: str, aggs: dict) -> DataFrame:
     return summary.select("ip", chunk, *[fn(F.col(src)).over(before).alias(dst) for dst, (fn, src) in aggs.items()])
 
 
+def _write_round(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "streak-round")
+
+
 def fold_streaks_chunked(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
-                         chunk: str = "batch_id", initial: DataFrame | None = None) -> DataFrame:
+                         chunk: str = "batch_id", initial: DataFrame | None = None,
+                         keep: Callable[[DataFrame], DataFrame] = _write_round) -> DataFrame:
     """The same fold as ``fold_streaks``, split into chunks of arrival order (e.g. batch seconds).
 
     Every running quantity of the closed form (the running maximum, the row
@@ -81,8 +88,9 @@ def fold_streaks_chunked(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tu
     (address, chunk) with a window, then across chunks from one summary row per
     (address, chunk).  No task ever holds more than one chunk of one address,
     so a hot address is spread over as many tasks as it has chunks.  Each
-    round's rows are written once below the checkpoint folder so later rounds
-    do not recompute earlier ones.  ``chunk`` must be non-decreasing in ``order``.
+    round's rows are kept by ``keep``, by default written below the checkpoint folder,
+    so later rounds do not recompute earlier ones.  ``chunk`` must be non-decreasing in ``order``.
+    ``place`` numbers an address's clicks in the order they were folded in, repeated records included.
     """
     n, w = rule.count, rule.window
     checkpoint_root(clicks.sparkSession)
@@ -101,7 +109,8 @@ def fold_streaks_chunked(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tu
             .withColumn("_idx", F.coalesce(F.col("_rows_before"), F.lit(0)) + F.row_number().over(in_chunk))
             .withColumn("_brk", _apart(F.col("event_time"), F.col("_prev"), w)))
     r1 = r1.withColumn("_rs_local", F.max(F.when(F.col("_brk"), F.col("_idx"))).over(upto_here))
-    r1 = materialize(r1.drop("_rows_before", "_max_before"), "streak-round")
+    r1 = keep(r1.drop("_rows_before", "_max_before"))
+    upto_here = Window.partitionBy("ip", chunk).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)  # as in the first round, also for equal rows
 
     s2 = r1.groupBy("ip", chunk).agg(F.max(F.when(F.col("_brk"), F.col("_idx"))).alias("_rs_c"))
     p2 = _prefix_before(s2, chunk, {"_rs_before": (F.max, "_rs_c")})
@@ -111,7 +120,7 @@ def fold_streaks_chunked(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tu
     r2 = r2.withColumn("_k", k).withColumn("_det", (F.col("_k") > 1) & (((F.col("_k") - 1) % F.lit(n)) == 0))
     r2 = (r2.withColumn("_ld_local", F.max(F.when(F.col("_det"), F.col("_idx"))).over(upto_here))
             .withColumn("_md_local", F.max(F.when(F.col("_det"), F.col("_hi"))).over(upto_here)))
-    r2 = materialize(r2.drop("_rs_local", "_rs_before"), "streak-round")
+    r2 = keep(r2.drop("_rs_local", "_rs_before"))
 
     s3 = r2.groupBy("ip", chunk).agg(F.max(F.when(F.col("_det"), F.col("_idx"))).alias("_ld_c"),
                                      F.max(F.when(F.col("_det"), F.col("_hi"))).alias("_md_c"))
@@ -139,7 +148,20 @@ def _finish_fold(step: DataFrame, n: int) -> DataFrame:
     keep = [c for c in step.columns if not c.startswith("_")]
     return step.select(*keep, F.col("_hi").alias("last_time"),
                        (((F.col("_k") - 1) % F.lit(n)) + 1).cast("bigint").alias("count"),
-                       detected.alias("detected"))
+                       detected.alias("detected"), F.col("_idx").alias("place"))
+
+
+def states_after_batches(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL, batch: str = "batch_id",
+                         initial: DataFrame | None = None, keep: Callable[[DataFrame], DataFrame] = _write_round) -> DataFrame:
+    """The state of each address after each batch that has clicks of it: ip, ``batch``, last_time, count, detected."""
+    folded = fold_streaks_chunked(clicks, rule, order, batch, initial, keep)
+    last = F.max_by(F.struct("last_time", "count", "detected"), "place").alias("_s")
+    return folded.groupBy("ip", batch).agg(last).select("ip", batch, "_s.*")
+
+
+def within_ban(detected: Column, event_time: Column, expire: int) -> Column:
+    """Whether a click falls before the end of the ban that ``detected`` starts, if it isn't null."""
+    return F.coalesce(event_time <= later(detected, expire), F.lit(False))
 
 
 def detect_streak(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
@@ -153,16 +175,14 @@ def detect_streak(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str
         Window.unboundedPreceding, Window.unboundedFollowing)
     final = F.last("detected").over(in_batch)
     labelled = folded.withColumn("_final", final)
-    is_bot = F.coalesce(F.col("_final").isNotNull() & (F.col("event_time") <= later(F.col("_final"), rule.expire)),
-                        F.lit(False))
-    return labelled.withColumn("is_bot", is_bot).drop("_final", "last_time", "count", "detected")
+    return labelled.withColumn("is_bot", within_ban(F.col("_final"), F.col("event_time"), rule.expire)).drop("_final", "last_time", "count", "detected", "place")
 
 
 def streak_state(clicks: DataFrame, rule: Rule = DEFAULT_RULE, order: tuple[str, ...] = ARRIVAL,
                  initial: DataFrame | None = None, batch: str = "batch_id") -> DataFrame:
     """Each address's final state: ip, last_time, count, detected."""
     folded = fold_streaks_chunked(clicks, rule, order, batch, initial)
-    last = F.max_by(F.struct("last_time", "count", "detected"), F.struct(*order))
+    last = F.max_by(F.struct("last_time", "count", "detected"), "place")
     return folded.groupBy("ip").agg(last.alias("_s")).select(
         "ip", "_s.last_time", "_s.count", "_s.detected")
 
