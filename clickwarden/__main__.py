@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--expire", type=int, default=600)
     ap.add_argument("--lateness", type=int, default=600)
     ap.add_argument("--history", type=int, default=None, help="bound on per-address ban history, seconds")
+    ap.add_argument("--routed", help="table for the streak detector's clicks and rejected records")
     ap.add_argument("--max-files", type=int, default=100, help="landed files in one micro-batch")
     ap.add_argument("--max-records", type=int, default=5_000_000, help="broker records in one micro-batch")
     ap.add_argument("--replay", action="store_true")
@@ -71,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "alerts":
         q = detectors.start_ban_alerts(spark, args.landing, args.out, rule, live, history_s=args.history)
     elif args.command == "streak":
-        q = detectors.start_streak_detection(records, args.out, ckpt, rule, live=live)
+        q = detectors.start_streak_detection(records, args.out, ckpt, rule, live=live, routed=args.routed)
     else:
         q = detectors.start_bucket_detection(records, args.out, rule, live=live)
     q.awaitTermination()
